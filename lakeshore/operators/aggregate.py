@@ -54,7 +54,9 @@ def approx_frequent_values(df: DataFrame, column: str, above: int = 5, epsilon:
     partition, however many distinct values there are.
     """
     capacity = int(math.ceil(1.0 / epsilon))
-    keyed = df.select(F.col(column).isNull().alias("_is_null"), F.col(column).cast("string").alias("_value"))
+    keyed = df.select(
+        F.col(column).isNull().alias("_is_null"), F.coalesce(F.col(column).cast("string"), F.lit("")).alias("_value")
+    )
 
     def summarise(batches):
         summary = None
