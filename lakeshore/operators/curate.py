@@ -115,9 +115,10 @@ def current_items(pages: DataFrame) -> DataFrame:
     fetched last; what remains tied are exact copies.
     """
     records = curate_items(pages, keep=["fetched_at"])
-    order = [
-        F.col("LastModifiedDatetime").isNotNull(),
-        F.col("LastModifiedDatetime"),
-        F.col("fetched_at"),
-    ]
-    return latest_per_key(records, "SetNumber", order, CURATED_COLUMNS)
+    return latest_per_key(records, "SetNumber", version_order(), CURATED_COLUMNS)
+
+
+def version_order() -> list[Column]:
+    """Preference between versions of an item: a parsed time beats none, a later
+    time beats an earlier one, then the page fetched later wins."""
+    return [F.col("LastModifiedDatetime").isNotNull(), F.col("LastModifiedDatetime"), F.col("fetched_at")]

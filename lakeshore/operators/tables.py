@@ -7,6 +7,7 @@ then swapped in, so a failed job leaves the table as it was.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -124,9 +125,17 @@ def _swap_in(spark: SparkSession, table: str, new_rows: DataFrame, fmt: str, par
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(staged)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{staged}'")
     if partition_by:
+        # The catalog lists a partitioned table's partitions with their own
+        # paths; the definition is re-created at the new location and its
+        # partitions recovered from the new files, so emptied ones disappear.
+        ddl = spark.sql(f"SHOW CREATE TABLE {table}").first()[0]
+        ddl = re.sub(r"LOCATION '[^']*'", lambda _: f"LOCATION '{staged}'", ddl)
+        spark.sql(f"DROP TABLE {table}")
+        spark.sql(ddl)
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    else:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{staged}'")
     spark.catalog.refreshTable(table)
 
 
@@ -137,6 +146,12 @@ def _table_layout(spark: SparkSession, table: str) -> tuple[str, list[str]]:
     return provider, parts
 
 
+def replace_rows(spark: SparkSession, table: str, new_rows: DataFrame) -> None:
+    """Replaces a table's rows with ``new_rows`` (which may read the table itself)."""
+    fmt, parts = _table_layout(spark, table)
+    _swap_in(spark, table, new_rows, fmt, parts)
+
+
 def update_where(spark: SparkSession, table: str, assignments: Mapping[str, Column], condition: Column) -> None:
     """Sets columns on rows where ``condition`` is true; NULL conditions leave the row alone.
 
