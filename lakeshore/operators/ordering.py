@@ -39,7 +39,9 @@ def blocked_running_sums(
         F.col(block).alias("_ok_block"),
         *[F.coalesce(F.sum(f"_bt_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sums],
     )
-    cond = [df[k].eqNullSafe(offsets[f"_ok_{k}"]) for k in keys] + [df[block] == offsets["_ok_block"]]
+    # Null-safe on every column, so no filter is inferred on one side only and
+    # both sides keep the same plan below the join (their shuffle is reused).
+    cond = [df[k].eqNullSafe(offsets[f"_ok_{k}"]) for k in keys] + [df[block].eqNullSafe(offsets["_ok_block"])]
     joined = df.join(offsets, cond, "inner")
     upto = Window.partitionBy(*keys, block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     out = joined
