@@ -215,7 +215,7 @@ def create_ingest_table(spark: SparkSession, table: str, paths: IngestPaths, sch
 def _loaded_paths(spark: SparkSession, paths: IngestPaths, before_batch: int) -> DataFrame:
     if not storage.exists(spark, paths.progress):
         return spark.createDataFrame([], "file_path string")
-    done = spark.read.schema("file_path string, batch_id bigint").parquet(paths.progress)
+    done = spark.read.parquet(paths.progress)
     return done.where(F.col("batch_id") < before_batch).select("file_path")
 
 
@@ -242,8 +242,7 @@ def _batch_handler(table: str, paths: IngestPaths, evolve: bool):
         out = table_columns(schema, evolved)
         bound.select(*[F.col(f.name) for f in out.fields]).write.mode("overwrite").parquet(
             f"{paths.table_path}/batch-{batch_id:08d}")
-        fresh.select("file_path", F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode("overwrite").parquet(
-            f"{paths.progress}/batch_id={batch_id}")
+        fresh.select("file_path").write.mode("overwrite").parquet(f"{paths.progress}/batch_id={batch_id}")
         spark.catalog.refreshTable(table)
 
     return handle
