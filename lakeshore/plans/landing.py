@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeshore.session import new_run_dir, new_table_name, table_file
 from lakeshore.streaming import ingest
@@ -63,3 +64,24 @@ def landed_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Path, size and modification time of every landed file."""
     return ingest.landed_inventory(spark.read.parquet(landed_files_path(data_dir)))
+
+
+def stock_totals(ingested: DataFrame) -> DataFrame:
+    """Per store and counting day (UTC): lines, lines with a quantity, total quantity
+    and distinct sets counted. A store holding a large share of the lines is
+    aggregated partially in every task before the shuffle."""
+    keyed = ingested.select("store_code", F.to_date("counted_at").alias("count_date"), "quantity", "set_num")
+    per_set = keyed.groupBy("store_code", "count_date", "set_num").agg(
+        F.count(F.lit(1)).alias("_lines"), F.count("quantity").alias("_with_qty"),
+        F.sum("quantity").alias("_qty"))
+    return per_set.groupBy("store_code", "count_date").agg(
+        F.sum("_lines").cast("bigint").alias("line_count"),
+        F.sum("_with_qty").cast("bigint").alias("counted_lines"),
+        F.sum("_qty").cast("bigint").alias("total_quantity"),
+        F.count("set_num").alias("distinct_sets"),
+    )
+
+
+def stock_count_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock totals per store and day from every ingested landed file."""
+    return stock_totals(ingest_landed_files(spark, data_dir))

@@ -87,3 +87,17 @@ def deduplicated_score_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def episode_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per episode over the whole history: rows, scores, mean, first and last arrival."""
     return scores.episode_summary(spark.read.parquet(score_events_path(data_dir)))
+
+
+def late_events(events: DataFrame, threshold_seconds: int = 30) -> DataFrame:
+    """Per episode: events arriving more than ``threshold_seconds`` after their
+    device time, and the largest such delay in seconds."""
+    delay = (F.unix_micros("enqueued_time") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+    late = events.where(F.col("event_time").isNotNull() & (delay > F.lit(threshold_seconds)))
+    return late.groupBy("episode_id").agg(
+        F.count(F.lit(1)).alias("late_count"), F.max(delay).alias("max_delay_seconds"))
+
+
+def late_score_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late arrivals per episode over the whole event history."""
+    return late_events(spark.read.parquet(score_events_path(data_dir)))

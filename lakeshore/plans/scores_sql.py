@@ -65,3 +65,11 @@ SELECT 'TumblingOutput' AS output_name, * FROM ({TUMBLING_5S_SQL})
 UNION ALL SELECT 'HoppingOutput', * FROM ({HOPPING_10S_SQL})
 UNION ALL SELECT 'SlidingOutput', * FROM ({SLIDING_20S_SQL})
 """
+
+LATE_EVENTS_SQL = """
+SELECT episode_id, count(*) AS late_count,
+       max((epoch_us(enqueued_time) - epoch_us(event_time)) / 1000000.0) AS max_delay_seconds
+FROM score_events
+WHERE event_time IS NOT NULL AND (epoch_us(enqueued_time) - epoch_us(event_time)) / 1000000.0 > 30
+GROUP BY episode_id
+"""

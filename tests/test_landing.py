@@ -178,3 +178,21 @@ def test_drift_cases_and_incremental_runs(spark, tmp_path):
     assert [f["name"] for f in stored["fields"]] == [c for c, _ in SCHEMA]
     spark.sql("DROP TABLE drift_check")
 
+
+
+def test_stock_count_totals_match_brute_force(spark, odd):
+    want = {}
+    for key, n in brute_force(_landed(spark, odd)).items():
+        _, set_num, store, qty, _, counted_at, _, _ = key
+        day = counted_at.date() if counted_at else None
+        w = want.setdefault((store, day), [0, 0, 0, set()])
+        w[0] += n
+        if qty is not None:
+            w[1] += n
+            w[2] += qty * n
+        if set_num is not None:
+            w[3].add(set_num)
+    got = {(r["store_code"], r["count_date"]): (r["line_count"], r["counted_lines"], r["total_quantity"],
+                                                r["distinct_sets"])
+           for r in landing.stock_count_totals(spark, odd).collect()}
+    assert got == {k: (v[0], v[1], v[2] if v[1] else None, len(v[3])) for k, v in want.items()}

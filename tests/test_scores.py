@@ -108,3 +108,9 @@ def test_sliding_plan_spreads_hot_episode(spark, sf001):
     plan = score_plans.score_sliding_20s(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "_blk" in plan
 
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_events(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_same_rows(score_plans.late_score_events(spark, data_dir), duckdb_over(data_dir), scores_sql.LATE_EVENTS_SQL)
