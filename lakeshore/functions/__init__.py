@@ -17,6 +17,7 @@ from lakeshore.functions.timestamps import (
     iso_calendar_date,
     parse_iso_instant,
     round_half_up_millis,
+    utc_wall_clock,
 )
 
 __all__ = [
@@ -35,4 +36,5 @@ __all__ = [
     "qualified_name",
     "round_half_up_millis",
     "smallint_or_null",
+    "utc_wall_clock",
 ]

@@ -38,3 +38,12 @@ def round_half_up_millis(ts: Column | str) -> Column:
     """Rounds a timestamp to milliseconds, half up (.999500 s becomes the next second)."""
     micros = F.unix_micros(as_col(ts)) + F.lit(500)
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(1000)))
+
+
+def utc_wall_clock(ts: Column | str) -> Column:
+    """The UTC calendar time of an instant, as a timestamp without zone.
+
+    ``year``, ``month`` and ``to_date`` of the result are UTC fields whatever
+    the session's time zone.
+    """
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), as_col(ts).cast("timestamp_ntz"))

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore import storage
-from lakeshore.functions import classify_match_case, int_or_null, iso_calendar_date, parse_iso_instant
+from lakeshore.functions import (
+    classify_match_case,
+    int_or_null,
+    iso_calendar_date,
+    parse_iso_instant,
+    utc_wall_clock,
+)
 from lakeshore.operators import changes, curate, dedup, layout, result_cache, tables
 from lakeshore.operators.curate import CURATED_COLUMNS
 from lakeshore.plans.catalog import pages, parts_per_type, store_current_items, store_curated_items
@@ -102,7 +108,8 @@ def apply_item_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_year_month(items: DataFrame) -> DataFrame:
     """Adds Year and Month (UTC) of LastModifiedDatetime as partition columns."""
-    return items.withColumn("Year", F.year("LastModifiedDatetime")).withColumn("Month", F.month("LastModifiedDatetime"))
+    utc = utc_wall_clock("LastModifiedDatetime")
+    return items.withColumn("Year", F.year(utc)).withColumn("Month", F.month(utc))
 
 
 def month_partitioned_table(spark: SparkSession, data_dir: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.functions import utc_wall_clock
 from lakeshore.session import new_run_dir, new_table_name, table_file
 from lakeshore.streaming import ingest
 
@@ -70,7 +71,7 @@ def stock_totals(ingested: DataFrame) -> DataFrame:
     """Per store and counting day (UTC): lines, lines with a quantity, total quantity
     and distinct sets counted. A store holding a large share of the lines is
     aggregated partially in every task before the shuffle."""
-    keyed = ingested.select("store_code", F.to_date("counted_at").alias("count_date"), "quantity", "set_num")
+    keyed = ingested.select("store_code", F.to_date(utc_wall_clock("counted_at")).alias("count_date"), "quantity", "set_num")
     per_set = keyed.groupBy("store_code", "count_date", "set_num").agg(
         F.count(F.lit(1)).alias("_lines"), F.count("quantity").alias("_with_qty"),
         F.sum("quantity").alias("_qty"))

@@ -153,3 +153,15 @@ def test_result_cache_miss_hit_miss(spark, sf0001, tmp_path):
     assert rows_of(runs[0].result) == rows_of(runs[1].result) == rows_of(runs[2].result)
     log = result_cache.run_log(spark, root, "r").orderBy("finished_at").collect()
     assert [r["status"] for r in log] == ["miss", "hit", "miss"]
+
+
+def test_year_month_are_utc_in_any_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2025-01-01T02:00:00Z",)], "t string").select(
+            F.col("t").cast("timestamp").alias("LastModifiedDatetime"))
+        row = changes.with_year_month(df).collect()[0]
+        assert (row["Year"], row["Month"]) == (2025, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
