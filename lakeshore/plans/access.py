@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.functions import MATCH_CASE_RULES
 from lakeshore.operators import policy as pol
 from lakeshore.plans.warehouse import build_warehouse
 from lakeshore.session import new_table_name, table_file
@@ -93,19 +94,22 @@ def read_after_policy_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 def access_predicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row-access table function evaluated for every principal and item type.
 
-    The item types come from a closed list of classification labels, so the
-    distinct types are a handful of rows and are broadcast to the principals.
+    Item types are classification labels, a closed list of at most
+    ``len(MATCH_CASE_RULES) + 1`` values, so the distinct types present are
+    collected and expanded onto each principal with ``explode``; the table
+    function is then applied with ``LATERAL``.
     """
     name = new_table_name("access_predicate")
     spark.sql(ACCESS_PREDICATE_FUNCTION.format(name=name))
-    types_view, users_view = new_table_name("item_types"), new_table_name("principals")
-    warehouse_items(spark, data_dir).select("MinifigType").distinct().createOrReplaceTempView(types_view)
-    principals(spark, data_dir).createOrReplaceTempView(users_view)
+    limit = len(MATCH_CASE_RULES) + 1
+    types = [r[0] for r in warehouse_items(spark, data_dir).select("MinifigType").distinct().limit(limit + 1).collect()]
+    if len(types) > limit:
+        raise ValueError("item types are not a closed list of classification labels")
+    pairs = principals(spark, data_dir).select(
+        "user_name", F.explode(F.array(*[F.lit(t) for t in types]).cast("array<string>")).alias("MinifigType"))
+    view = new_table_name("principal_types")
+    pairs.createOrReplaceTempView(view)
     return spark.sql(
-        f"""
-        SELECT /*+ BROADCAST(t) */ p.user_name, t.MinifigType, f.securityPredicateResult
-        FROM {users_view} p
-        JOIN {types_view} t ON TRUE,
-        LATERAL {name}(t.MinifigType, p.user_name) f
-        """
+        f"SELECT p.user_name, p.MinifigType, f.securityPredicateResult "
+        f"FROM {view} p, LATERAL {name}(p.MinifigType, p.user_name) f"
     )
