@@ -80,7 +80,12 @@ SLIDE_PARTIAL_DDL = "EpisodeId bigint, instant timestamp, dn bigint, dscored big
 
 def sliding_partials(events: DataFrame, time: str, length_seconds: int) -> DataFrame:
     """Change points of one batch: each event enters at its time and leaves
-    ``length_seconds`` later, summed per episode and instant."""
+    ``length_seconds`` later.
+
+    Event times are rarely equal, so summing per instant inside a batch would
+    shuffle without reducing; the points are stored as they are and summed
+    once when the output is read.
+    """
     timed = events.where(F.col(time).isNotNull()).select(
         F.col("episode_id").alias("EpisodeId"),
         F.col(time).alias("t"),
@@ -97,10 +102,12 @@ def sliding_partials(events: DataFrame, time: str, length_seconds: int) -> DataF
         (F.col("sign") * F.col("s")).alias("dscored"),
         (F.col("sign") * F.col("v")).alias("dtotal"),
     )
-    return changes.groupBy("EpisodeId", "instant").agg(
-        F.sum("dn").cast("bigint").alias("dn"),
-        F.sum("dscored").cast("bigint").alias("dscored"),
-        F.sum("dtotal").cast("bigint").alias("dtotal"),
+    return changes.select(
+        "EpisodeId",
+        "instant",
+        F.col("dn").cast("bigint").alias("dn"),
+        F.col("dscored").cast("bigint").alias("dscored"),
+        F.col("dtotal").cast("bigint").alias("dtotal"),
     )
 
 
