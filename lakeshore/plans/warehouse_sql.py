@@ -59,3 +59,7 @@ TEACHER_TRUE_ROWS_SQL = f"""
 SELECT SetNumber, Name, NumberOfParts, MinifigType FROM ({WAREHOUSE_ITEMS_SQL})
 WHERE MinifigType IN ('Droid', 'Toy')
 """
+
+DENIED_READERS_SQL = """
+SELECT * FROM principals WHERE lower(user_name) NOT IN ('dbo', 'teacher', 'student')
+"""

@@ -16,6 +16,7 @@ SQL_CHECKED = [
     ("row_filter_type_counts", warehouse_sql.ROW_FILTER_TYPE_COUNTS_SQL),
     ("access_predicate_rows", warehouse_sql.ACCESS_PREDICATE_ROWS_SQL),
     ("read_after_policy_drop", warehouse_sql.WAREHOUSE_ITEMS_SQL),
+    ("denied_item_readers", warehouse_sql.DENIED_READERS_SQL),
 ]
 
 
