@@ -33,10 +33,11 @@ def distribute_round_robin(df: DataFrame, name: str, n: int, path: str, fmt: str
 def write_partitioned(df: DataFrame, name: str, path: str, by: Sequence[str], fmt: str = "parquet") -> None:
     """Writes a table partitioned by ``by`` (one folder per value) and registers it.
 
-    Rows are clustered by the partition columns first, so each task writes
-    few partition folders.
+    Rows are rebalanced on the partition columns first: each task writes few
+    partition folders, and adaptive execution splits a partition value that
+    holds a large share of the rows over several tasks (and merges small ones).
     """
-    df.repartition(*by).write.format(fmt).partitionBy(*by).option("path", path).saveAsTable(name)
+    df.hint("rebalance", *by).write.format(fmt).partitionBy(*by).option("path", path).saveAsTable(name)
 
 
 def skew_report(spark: SparkSession, table: str, buckets: int) -> DataFrame:

@@ -165,3 +165,17 @@ def test_year_month_are_utc_in_any_session_zone(spark):
         assert (row["Year"], row["Month"]) == (2025, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_each_partition_holds_only_its_month(spark, odd):
+    df = changes.partition_items_by_month(spark, odd)
+    tagged = df.select(
+        "Year", "Month",
+        F.regexp_extract(F.col("_metadata.file_path"), r"Year=([^/]+)/", 1).alias("y"),
+        F.regexp_extract(F.col("_metadata.file_path"), r"Month=([^/]+)/", 1).alias("m"),
+    )
+    wrong = tagged.where(
+        ~(F.coalesce(F.col("Year").cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")) == F.col("y"))
+        | ~(F.coalesce(F.col("Month").cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")) == F.col("m")))
+    assert wrong.count() == 0
+    assert df.select("SetNumber").distinct().count() == df.count()
