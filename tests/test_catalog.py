@@ -111,3 +111,24 @@ def test_managed_table_second_create_fails(spark, sf0001):
 def test_item_lookup_pushes_filter(spark, sf0001):
     plan = catalog.item_lookup(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(SetNumber), EqualTo(SetNumber,mf-00000042)]" in plan
+
+
+def test_dropping_managed_table_removes_files(spark, sf0001):
+    from lakeshore import storage
+    from lakeshore.operators import tables
+
+    catalog.managed_items_table(spark, sf0001)
+    ns = [d.name for d in spark.catalog.listDatabases() if d.name.startswith("lakeshore_")][-1]
+    location = tables.describe_location(spark, f"{ns}.current_items")
+    assert storage.exists(spark, location)
+    spark.sql(f"DROP TABLE {ns}.current_items")
+    assert not storage.exists(spark, location)
+
+
+def test_dropping_external_table_keeps_files(spark, sf0001):
+    from lakeshore import storage
+    from lakeshore.operators import tables
+
+    name, location = catalog.store_curated_items(spark, sf0001)
+    tables.drop_table(spark, name)
+    assert storage.exists(spark, location)

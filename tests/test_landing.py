@@ -196,3 +196,24 @@ def test_stock_count_totals_match_brute_force(spark, odd):
                                                 r["distinct_sets"])
            for r in landing.stock_count_totals(spark, odd).collect()}
     assert got == {k: (v[0], v[1], v[2] if v[1] else None, len(v[3])) for k, v in want.items()}
+
+
+def test_evolution_adds_columns_without_rewriting_rows(spark, tmp_path):
+    import os
+
+    # Made-up landed files for the test: the second brings a new column.
+    source = str(tmp_path / "landing")
+    paths = ingest.IngestPaths(str(tmp_path / "t"), str(tmp_path / "ck"), str(tmp_path / "schema"))
+    _arrive(spark, source, 0, [("b/1.csv", "count_id,quantity\n1,10\n")])
+    ingest.ingest(spark, ingest.read_landed_stream(spark, source), "evolve_check", paths, evolve=True)
+    first = {f: os.path.getmtime(os.path.join(dp, f)) for dp, _, fs in os.walk(paths.table_path) for f in fs}
+    _arrive(spark, source, 1, [("b/2.csv", "count_id,quantity,zone,Quantity\n2,20,north,7\n")])
+    ingest.ingest(spark, ingest.read_landed_stream(spark, source), "evolve_check", paths, evolve=True)
+    rows = {r["count_id"]: (r["quantity"], r["zone"], r["_rescued_data"]) for r in spark.table("evolve_check").collect()}
+    assert rows == {1: (10, None, None), 2: (20, "north", '{"Quantity":"7"}')}
+    assert spark.table("evolve_check").columns[-1] == "zone"
+    after = {f: os.path.getmtime(os.path.join(dp, f)) for dp, _, fs in os.walk(paths.table_path) for f in fs}
+    assert all(after[f] == t for f, t in first.items())
+    stored = json.loads(open(f"{tmp_path}/schema/schema.json").read())
+    assert [f["name"] for f in stored["fields"]][-1] == "zone"
+    spark.sql("DROP TABLE evolve_check")
