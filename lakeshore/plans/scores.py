@@ -47,8 +47,13 @@ def score_sliding_20s(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_tumbling_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """5 s windows by the device's event time; rows without one are left out."""
+    """5 s windows by the device's event time; rows without one are left out.
+
+    However late a row arrives it adds to its window's partials; compaction
+    folds the stored partials to one row per episode and window.
+    """
     (out,) = _run(spark, data_dir, lambda run: [scores.tumbling_output(f"{run}/tumbling_event", time="event_time")])
+    scores.compact_output(spark, out)
     return scores.read_windows(spark, out)
 
 
@@ -79,8 +84,13 @@ def score_stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_score_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event once: the copy that arrived first (then lowest partition and sequence)."""
+    """Each event once: the copy that arrived first (then lowest partition and sequence).
+
+    Each batch stores its first copy per event id; compaction folds those to
+    one row per event id, the output itself.
+    """
     (out,) = _run(spark, data_dir, lambda run: [scores.dedup_output(f"{run}/dedup")])
+    scores.compact_output(spark, out)
     return scores.read_deduplicated(spark, out)
 
 

@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeshore import storage
@@ -21,11 +22,16 @@ from lakeshore import storage
 
 @dataclass(frozen=True)
 class BatchOutput:
-    """A named output: ``derive`` turns one micro-batch into the rows it stores."""
+    """A named output: ``derive`` turns one micro-batch into the rows it stores.
+
+    ``fold`` combines stored rows into fewer rows of the same shape (for
+    partial aggregates, summing them per key); compaction uses it.
+    """
 
     name: str
     path: str
     derive: Callable[[DataFrame], DataFrame]
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/data/batch_id={batch_id}"
@@ -33,13 +39,52 @@ class BatchOutput:
     def commit_path(self, batch_id: int) -> str:
         return f"{self.path}/_commits/{batch_id}"
 
+    def committed(self, spark: SparkSession) -> list[int]:
+        return sorted(int(n) for n in storage.list_names(spark, f"{self.path}/_commits") if n.isdigit())
+
+    def compacted_upto(self, spark: SparkSession) -> int | None:
+        text = storage.read_text(spark, f"{self.path}/_compacted")
+        return int(text) if text else None
+
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """Everything the output has stored, over all committed batches."""
-        data = f"{self.path}/data"
-        if not storage.exists(spark, data):
+        """Everything the output has stored: the latest compaction, if any, plus
+        every committed batch after it. Batches still being written are not read."""
+        upto = self.compacted_upto(spark)
+        parts = []
+        if upto is not None:
+            parts.append(spark.read.schema(schema).parquet(f"{self.path}/compacted/upto={upto}"))
+        batches = [b for b in self.committed(spark) if upto is None or b > upto]
+        if batches:
+            df = spark.read.schema(schema).parquet(f"{self.path}/data").where(F.col("batch_id").isin(batches))
+            parts.append(df.select(*[c for c in df.columns if c != "batch_id"]))
+        if not parts:
             return spark.createDataFrame([], schema)
-        df = spark.read.schema(schema).parquet(data)
-        return df.select(*[c for c in df.columns if c != "batch_id"])
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+
+def compact(spark: SparkSession, output: BatchOutput, schema: str) -> int | None:
+    """Folds everything the output has stored into one snapshot, read from then on.
+
+    The snapshot holds the rows of every batch committed so far, folded by
+    ``output.fold``; later batches are read beside it. Earlier folders are
+    left as they are but are no longer read, so the cost of reading an output
+    follows the size of its result, not the number of batches. Returns the
+    last batch id included, or None when nothing was committed.
+    """
+    committed = output.committed(spark)
+    if not committed:
+        return output.compacted_upto(spark)
+    upto = committed[-1]
+    if output.compacted_upto(spark) == upto:
+        return upto
+    rows = output.read(spark, schema).where(F.lit(True))
+    folded = output.fold(rows) if output.fold else rows
+    folded.write.mode("overwrite").parquet(f"{output.path}/compacted/upto={upto}")
+    storage.write_text(spark, f"{output.path}/_compacted", str(upto))
+    return upto
 
 
 def _write_batch(outputs: Sequence[BatchOutput]):

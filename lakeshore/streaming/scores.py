@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeshore import storage
 from lakeshore.operators.ordering import blocked_running_sums
-from lakeshore.streaming.outputs import BatchOutput
+from lakeshore.streaming.outputs import BatchOutput, compact
 
 SCORE_EVENT_DDL = (
     "event_id bigint, episode_id bigint, player_id bigint, score bigint, event_time timestamp, "
@@ -61,6 +61,13 @@ def window_partials(events: DataFrame, time: str, length: str, every: str | None
     )
 
 
+def fold_window_partials(partials: DataFrame) -> DataFrame:
+    """Window partials summed per episode and window end (same shape)."""
+    return partials.groupBy("EpisodeId", "WindowEndTime").agg(
+        F.sum("n").cast("bigint").alias("n"), F.sum("scored").cast("bigint").alias("scored"),
+        F.sum("total").cast("bigint").alias("total"))
+
+
 def combine_window_partials(partials: DataFrame) -> DataFrame:
     """Exact window counts and averages from the partials of any number of batches."""
     return (
@@ -111,6 +118,13 @@ def sliding_partials(events: DataFrame, time: str, length_seconds: int) -> DataF
     )
 
 
+def fold_sliding_partials(partials: DataFrame) -> DataFrame:
+    """Change points summed per episode and instant (same shape)."""
+    return partials.groupBy("EpisodeId", "instant").agg(
+        F.sum("dn").cast("bigint").alias("dn"), F.sum("dscored").cast("bigint").alias("dscored"),
+        F.sum("dtotal").cast("bigint").alias("dtotal"))
+
+
 def combine_sliding_partials(partials: DataFrame, min_count: int = 3, min_average: float = 3.0,
                              block_seconds: int = 3600) -> DataFrame:
     """Windows at every change point with ScoreCount > ``min_count`` and
@@ -146,9 +160,14 @@ def first_copy_partials(events: DataFrame) -> DataFrame:
     return events.groupBy("event_id").agg(F.min_by(F.struct(*events.columns), order).alias("best"))
 
 
-def combine_first_copies(partials: DataFrame) -> DataFrame:
+def fold_first_copies(partials: DataFrame) -> DataFrame:
+    """Per event id, the first copy among the stored ones (same shape)."""
     order = F.struct("best.enqueued_time", "best.partition_id", "best.sequence_number")
-    return partials.groupBy("event_id").agg(F.min_by(F.col("best"), order).alias("best")).select("best.*")
+    return partials.groupBy("event_id").agg(F.min_by(F.col("best"), order).alias("best"))
+
+
+def combine_first_copies(partials: DataFrame) -> DataFrame:
+    return fold_first_copies(partials).select("best.*")
 
 
 def episode_summary(events: DataFrame) -> DataFrame:
@@ -168,21 +187,21 @@ def passthrough_output(path: str) -> BatchOutput:
 
 def tumbling_output(path: str, time: str = "enqueued_time", length: str = "5 seconds",
                     name: str = "TumblingOutput") -> BatchOutput:
-    return BatchOutput(name, path, lambda batch: window_partials(batch, time, length))
+    return BatchOutput(name, path, lambda batch: window_partials(batch, time, length), fold_window_partials)
 
 
 def hopping_output(path: str, time: str = "enqueued_time", length: str = "10 seconds", every: str = "5 seconds",
                    name: str = "HoppingOutput") -> BatchOutput:
-    return BatchOutput(name, path, lambda batch: window_partials(batch, time, length, every))
+    return BatchOutput(name, path, lambda batch: window_partials(batch, time, length, every), fold_window_partials)
 
 
 def sliding_output(path: str, time: str = "enqueued_time", length_seconds: int = 20,
                    name: str = "SlidingOutput") -> BatchOutput:
-    return BatchOutput(name, path, lambda batch: sliding_partials(batch, time, length_seconds))
+    return BatchOutput(name, path, lambda batch: sliding_partials(batch, time, length_seconds), fold_sliding_partials)
 
 
 def dedup_output(path: str) -> BatchOutput:
-    return BatchOutput("DeduplicatedOutput", path, first_copy_partials)
+    return BatchOutput("DeduplicatedOutput", path, first_copy_partials, fold_first_copies)
 
 
 def read_windows(spark: SparkSession, output: BatchOutput) -> DataFrame:
@@ -193,6 +212,16 @@ def read_sliding(spark: SparkSession, output: BatchOutput) -> DataFrame:
     return combine_sliding_partials(output.read(spark, SLIDE_PARTIAL_DDL))
 
 
+def compact_output(spark: SparkSession, output: BatchOutput) -> int | None:
+    """Folds an output's stored partials into one snapshot (see ``outputs.compact``)."""
+    schemas = {
+        "PassthroughOutput": SCORE_EVENT_DDL,
+        "SlidingOutput": SLIDE_PARTIAL_DDL,
+        "DeduplicatedOutput": DEDUP_PARTIAL_DDL,
+    }
+    return compact(spark, output, schemas.get(output.name, PARTIAL_DDL))
+
+
 def read_passthrough(spark: SparkSession, output: BatchOutput) -> DataFrame:
     return output.read(spark, SCORE_EVENT_DDL)
 

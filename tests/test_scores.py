@@ -99,8 +99,13 @@ def test_fan_out_restart_equals_one_run(spark, sf0001, tmp_path):
 def test_replayed_batch_is_not_counted_twice(spark, sf0001, tmp_path):
     out = scores.tumbling_output(str(tmp_path / "t"))
     batch = spark.read.parquet(f"{sf0001}/score_events.parquet")
+    from lakeshore import storage
+
     for _ in range(2):
         out.derive(batch).write.mode("overwrite").parquet(out.batch_path(0))
+        storage.write_text(spark, out.commit_path(0), "")
+    # A batch written but not committed is not read.
+    out.derive(batch).write.mode("overwrite").parquet(out.batch_path(1))
     assert_same_rows(scores.read_windows(spark, out), duckdb_over(sf0001), scores_sql.TUMBLING_5S_SQL)
 
 
@@ -114,3 +119,28 @@ def test_sliding_plan_spreads_hot_episode(spark, sf001):
 def test_late_events(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(score_plans.late_score_events(spark, data_dir), duckdb_over(data_dir), scores_sql.LATE_EVENTS_SQL)
+
+
+def test_compaction_keeps_results_and_later_batches(spark, sf0001, tmp_path):
+    parts = _split_source(spark, sf0001, str(tmp_path / "split"))
+    source = str(tmp_path / "landing")
+    run = str(tmp_path / "job")
+    outputs = [scores.tumbling_output(f"{run}/t", time="event_time"), scores.dedup_output(f"{run}/d"),
+               scores.sliding_output(f"{run}/s")]
+    spark.read.parquet(parts[0]).write.mode("append").parquet(source)
+    run_to_end(scores.read_score_stream(spark, source, max_files_per_trigger=1), outputs, f"{run}/_checkpoint")
+    for out in outputs:
+        assert scores.compact_output(spark, out) is not None
+    for p in parts[1:]:
+        spark.read.parquet(p).write.mode("append").parquet(source)
+    run_to_end(scores.read_score_stream(spark, source, max_files_per_trigger=1), outputs, f"{run}/_checkpoint")
+    con = duckdb_over(sf0001)
+    assert_same_rows(scores.read_windows(spark, outputs[0]), con, scores_sql.TUMBLING_EVENT_TIME_SQL)
+    assert_same_rows(scores.read_deduplicated(spark, outputs[1]), con, scores_sql.DEDUPLICATED_SQL)
+    assert_same_rows(scores.read_sliding(spark, outputs[2]), con, scores_sql.SLIDING_20S_SQL)
+    for out in outputs:
+        scores.compact_output(spark, out)
+    assert_same_rows(scores.read_windows(spark, outputs[0]), con, scores_sql.TUMBLING_EVENT_TIME_SQL)
+    assert_same_rows(scores.read_sliding(spark, outputs[2]), con, scores_sql.SLIDING_20S_SQL)
+    folded = spark.read.parquet(f"{run}/t/compacted/upto={outputs[0].compacted_upto(spark)}")
+    assert folded.count() == folded.select("EpisodeId", "WindowEndTime").distinct().count()
