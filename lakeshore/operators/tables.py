@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,21 +112,59 @@ def insert_select(df: DataFrame, table: str, columns: Sequence[str]) -> None:
     df.select(*exprs).write.insertInto(table)
 
 
-def _swap_in(spark: SparkSession, table: str, new_rows: DataFrame, fmt: str, partition_by: Sequence[str]) -> None:
-    """Writes ``new_rows`` to a sibling folder, then points the table at it.
+@dataclass(frozen=True)
+class Layout:
+    """How a table's files are laid out: format, partition columns, buckets."""
+
+    fmt: str
+    partition_by: tuple[str, ...]
+    buckets: int | None = None
+    bucket_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
+
+
+def _names(text: str) -> tuple[str, ...]:
+    return tuple(n.strip().strip("`") for n in text.strip("[]").split(",") if n.strip())
+
+
+def table_layout(spark: SparkSession, table: str) -> Layout:
+    info = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    parts = tuple(c.name for c in spark.catalog.listColumns(table) if c.isPartition)
+    buckets = int(info["Num Buckets"]) if info.get("Num Buckets", "").isdigit() else None
+    return Layout(
+        info.get("Provider", "parquet"),
+        parts,
+        buckets if buckets and buckets > 0 else None,
+        _names(info.get("Bucket Columns", "")),
+        _names(info.get("Sort Columns", "")),
+    )
+
+
+def _swap_in(spark: SparkSession, table: str, new_rows: DataFrame, layout: Layout) -> None:
+    """Writes ``new_rows`` to a sibling folder in the table's layout, then points the table at it.
 
     The old files are not touched, so a failure at any step before the switch
     leaves the table unchanged; the previous version stays readable at its
-    old location.
+    old location. Partitioning and bucketing are kept.
     """
     location = table_location(spark, table)
     parent = location.rstrip("/").rsplit("/", 1)[0]
     staged = f"{parent}/_rewrite-{uuid.uuid4().hex[:12]}"
-    writer = new_rows.write.format(fmt).mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(staged)
-    if partition_by:
+    writer = new_rows.write.format(layout.fmt).mode("errorifexists")
+    if layout.partition_by:
+        writer = writer.partitionBy(*layout.partition_by)
+    if layout.buckets:
+        # Bucketed files can only be written through a table; a definition is
+        # made for the new folder and dropped again, keeping its files.
+        writer = writer.bucketBy(layout.buckets, *layout.bucket_by)
+        if layout.sort_by:
+            writer = writer.sortBy(*layout.sort_by)
+        scratch = f"{table.replace('.', '_')}_rewrite_{uuid.uuid4().hex[:8]}"
+        writer.option("path", staged).saveAsTable(scratch)
+        spark.sql(f"DROP TABLE {scratch}")
+    else:
+        writer.save(staged)
+    if layout.partition_by:
         # The catalog lists a partitioned table's partitions with their own
         # paths; the definition is re-created at the new location and its
         # partitions recovered from the new files, so emptied ones disappear.
@@ -139,17 +178,9 @@ def _swap_in(spark: SparkSession, table: str, new_rows: DataFrame, fmt: str, par
     spark.catalog.refreshTable(table)
 
 
-def _table_layout(spark: SparkSession, table: str) -> tuple[str, list[str]]:
-    info = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
-    provider = next((r["data_type"] for r in info if r["col_name"] == "Provider"), "parquet")
-    parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
-    return provider, parts
-
-
 def replace_rows(spark: SparkSession, table: str, new_rows: DataFrame) -> None:
     """Replaces a table's rows with ``new_rows`` (which may read the table itself)."""
-    fmt, parts = _table_layout(spark, table)
-    _swap_in(spark, table, new_rows, fmt, parts)
+    _swap_in(spark, table, new_rows, table_layout(spark, table))
 
 
 def update_where(spark: SparkSession, table: str, assignments: Mapping[str, Column], condition: Column) -> None:
@@ -158,7 +189,7 @@ def update_where(spark: SparkSession, table: str, assignments: Mapping[str, Colu
     All assignments see the old row. The table is rewritten as a new folder
     and switched to it, so a failed run changes nothing.
     """
-    fmt, parts = _table_layout(spark, table)
+    layout = table_layout(spark, table)
     current = spark.table(table)
     hit = F.coalesce(condition, F.lit(False))
     new_rows = current.select(
@@ -167,7 +198,7 @@ def update_where(spark: SparkSession, table: str, assignments: Mapping[str, Colu
             for c in current.columns
         ]
     )
-    _swap_in(spark, table, new_rows, fmt, parts)
+    _swap_in(spark, table, new_rows, layout)
 
 
 def delete_where(spark: SparkSession, table: str, condition: Column) -> None:
@@ -175,7 +206,7 @@ def delete_where(spark: SparkSession, table: str, condition: Column) -> None:
 
     Rewritten as a whole, so partitions left without rows disappear.
     """
-    fmt, parts = _table_layout(spark, table)
+    layout = table_layout(spark, table)
     current = spark.table(table)
     keep = ~F.coalesce(condition, F.lit(False))
-    _swap_in(spark, table, current.where(keep), fmt, parts)
+    _swap_in(spark, table, current.where(keep), layout)
