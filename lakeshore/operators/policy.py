@@ -23,16 +23,23 @@ from pyspark.sql import functions as F
 @dataclass(frozen=True)
 class Mask:
     """Replaces a column's values: ``kind`` is 'default' (a constant) or 'random'
-    (a whole number from ``low`` to ``high``). NULL stays NULL."""
+    (a whole number from ``low`` to ``high``). NULL stays NULL.
+
+    With ``key`` set, a random mask is a keyed hash of the value instead of a
+    fresh draw, so the same key shows the same masked values (for checks).
+    """
 
     kind: str
     constant: object = None
     low: int = 1
     high: int = 100
+    key: str | None = None
 
     def apply(self, c: Column, data_type: str) -> Column:
         if self.kind == "default":
             value = F.lit(self.constant).cast(data_type)
+        elif self.kind == "random" and self.key is not None:
+            value = (F.pmod(F.xxhash64(c, F.lit(self.key)), F.lit(self.high - self.low + 1)) + F.lit(self.low)).cast(data_type)
         elif self.kind == "random":
             value = (F.floor(F.rand() * F.lit(self.high - self.low + 1)) + F.lit(self.low)).cast(data_type)
         else:

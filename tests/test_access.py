@@ -91,3 +91,13 @@ def test_filter_and_sort_see_true_values(spark, sf001):
     true_order = [r[0] for r in items.where(F.col("MinifigType").isin("Droid", "Toy"))
                   .orderBy(F.col("NumberOfParts").desc(), "SetNumber").select("SetNumber").collect()]
     assert [r[0] for r in got.collect()] == true_order
+
+
+def test_keyed_mask_is_repeatable_and_in_range(spark, sf001):
+    items = access.warehouse_items(spark, sf001)
+    keyed = pol.TablePolicy(grants={"Teacher": None},
+                            masks={"Teacher": {"NumberOfParts": pol.Mask("random", low=1, high=100, key="k1")}})
+    a = rows_of(pol.read_as(items, keyed, "Teacher", ["SetNumber", "NumberOfParts"]))
+    b = rows_of(pol.read_as(items, keyed, "Teacher", ["SetNumber", "NumberOfParts"]))
+    assert a == b
+    assert all(1 <= r[1] <= 100 for r in a)
