@@ -132,3 +132,22 @@ def test_dropping_external_table_keeps_files(spark, sf0001):
     name, location = catalog.store_curated_items(spark, sf0001)
     tables.drop_table(spark, name)
     assert storage.exists(spark, location)
+
+
+def test_sql_over_views_with_a_cte(spark, odd):
+    from lakeshore.operators import curate
+    from lakeshore.operators.sql import sql_over_views
+
+    records = curate.review_records(catalog.pages(spark, odd))
+    by_sql = sql_over_views(
+        {"review_records": records},
+        """
+        WITH repeated AS (
+          SELECT SetNumber FROM review_records WHERE SetNumber IS NOT NULL
+          GROUP BY SetNumber HAVING count(*) > 1
+        )
+        SELECT * FROM review_records WHERE SetNumber IN (SELECT SetNumber FROM repeated)
+        """,
+    )
+    assert rows_of(by_sql) == rows_of(catalog.duplicate_item_rows(spark, odd))
+    assert "LeftSemi" in by_sql._jdf.queryExecution().executedPlan().toString()
