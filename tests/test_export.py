@@ -97,3 +97,23 @@ def test_approx_summary_is_bounded_when_values_are_many(spark):
     got = {r[0]: r[1] for r in aggregate.approx_frequent_values(df, "v", above=5, epsilon=0.001).collect()}
     assert set(got) == {"hot"}
     assert abs(got["hot"] - 66_667) <= 200
+
+
+def test_empty_table_exports_a_header(spark, tmp_path):
+    df = spark.createDataFrame([], "id int, t string")
+    path = str(tmp_path / "empty.csv")
+    export.write_csv_quoted(df, path)
+    assert [r[0] for r in spark.read.text(path).collect()] == ['"id","t"']
+    assert export.read_csv_text(spark, path).count() == 0
+
+
+def test_every_part_file_starts_with_the_header(spark, sf001, tmp_path):
+    people = spark.read.parquet(f"{sf001}/people.parquet").repartition(7)
+    path = str(tmp_path / "people.csv")
+    export.write_csv_quoted(people, path)
+    firsts = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0).groupBy(
+        F.col("_metadata.file_name")).agg(F.first("value").alias("first"))
+    header = export.header_line(people.columns)
+    assert firsts.count() == 7
+    assert all(r["first"] == header for r in firsts.collect())
+    assert export.read_csv_text(spark, path).count() == people.count()
