@@ -26,12 +26,15 @@ class BatchOutput:
 
     ``fold`` combines stored rows into fewer rows of the same shape (for
     partial aggregates, summing them per key); compaction uses it.
+    ``batch_folded`` says that ``derive`` already gives one row per key for
+    its batch, so a single batch needs no further folding.
     """
 
     name: str
     path: str
     derive: Callable[[DataFrame], DataFrame]
     fold: Callable[[DataFrame], DataFrame] | None = None
+    batch_folded: bool = False
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/data/batch_id={batch_id}"
@@ -42,27 +45,42 @@ class BatchOutput:
     def committed(self, spark: SparkSession) -> list[int]:
         return sorted(int(n) for n in storage.list_names(spark, f"{self.path}/_commits") if n.isdigit())
 
-    def compacted_upto(self, spark: SparkSession) -> int | None:
+    def snapshot(self, spark: SparkSession) -> tuple[int, str] | None:
+        """(last batch id included, folder) of the latest compaction, if any."""
         text = storage.read_text(spark, f"{self.path}/_compacted")
-        return int(text) if text else None
+        if not text:
+            return None
+        upto, folder = text.split("\t", 1)
+        return int(upto), folder
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """Everything the output has stored: the latest compaction, if any, plus
-        every committed batch after it. Batches still being written are not read."""
-        upto = self.compacted_upto(spark)
+    def compacted_upto(self, spark: SparkSession) -> int | None:
+        snap = self.snapshot(spark)
+        return snap[0] if snap else None
+
+    def read_parts(self, spark: SparkSession, schema: str) -> tuple[DataFrame, bool]:
+        """Everything the output has stored — the latest compaction, if any, plus
+        every committed batch after it — and whether it is already folded (one
+        row per key). Batches still being written are not read."""
+        snap = self.snapshot(spark)
+        upto = snap[0] if snap else None
         parts = []
-        if upto is not None:
-            parts.append(spark.read.schema(schema).parquet(f"{self.path}/compacted/upto={upto}"))
+        if snap is not None:
+            df = spark.read.schema(schema).parquet(snap[1])
+            parts.append(df.select(*[c for c in df.columns if c != "batch_id"]))
         batches = [b for b in self.committed(spark) if upto is None or b > upto]
         if batches:
             df = spark.read.schema(schema).parquet(f"{self.path}/data").where(F.col("batch_id").isin(batches))
             parts.append(df.select(*[c for c in df.columns if c != "batch_id"]))
         if not parts:
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], schema), True
+        folded = (snap is not None and not batches) or (snap is None and len(batches) == 1 and self.batch_folded)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out
+        return out, folded
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        return self.read_parts(spark, schema)[0]
 
 
 def compact(spark: SparkSession, output: BatchOutput, schema: str) -> int | None:
@@ -80,10 +98,14 @@ def compact(spark: SparkSession, output: BatchOutput, schema: str) -> int | None
     upto = committed[-1]
     if output.compacted_upto(spark) == upto:
         return upto
-    rows = output.read(spark, schema).where(F.lit(True))
-    folded = output.fold(rows) if output.fold else rows
-    folded.write.mode("overwrite").parquet(f"{output.path}/compacted/upto={upto}")
-    storage.write_text(spark, f"{output.path}/_compacted", str(upto))
+    rows, already = output.read_parts(spark, schema)
+    if already and output.snapshot(spark) is None:
+        # A single batch that is already one row per key is its own snapshot.
+        folder = output.batch_path(upto)
+    else:
+        folder = f"{output.path}/compacted/upto={upto}"
+        (output.fold(rows) if output.fold else rows).write.mode("overwrite").parquet(folder)
+    storage.write_text(spark, f"{output.path}/_compacted", f"{upto}\t{folder}")
     return upto
 
 

@@ -68,11 +68,14 @@ def fold_window_partials(partials: DataFrame) -> DataFrame:
         F.sum("total").cast("bigint").alias("total"))
 
 
-def combine_window_partials(partials: DataFrame) -> DataFrame:
-    """Exact window counts and averages from the partials of any number of batches."""
+def combine_window_partials(partials: DataFrame, folded: bool = False) -> DataFrame:
+    """Exact window counts and averages from the partials of any number of batches.
+
+    ``folded`` partials (one row per episode and window) skip the summing.
+    """
+    summed = partials if folded else fold_window_partials(partials)
     return (
-        partials.groupBy("EpisodeId", "WindowEndTime")
-        .agg(F.sum("n").alias("n"), F.sum("scored").alias("scored"), F.sum("total").alias("total"))
+        summed
         .select(
             "EpisodeId",
             "WindowEndTime",
@@ -126,16 +129,14 @@ def fold_sliding_partials(partials: DataFrame) -> DataFrame:
 
 
 def combine_sliding_partials(partials: DataFrame, min_count: int = 3, min_average: float = 3.0,
-                             block_seconds: int = 3600) -> DataFrame:
+                             block_seconds: int = 3600, folded: bool = False) -> DataFrame:
     """Windows at every change point with ScoreCount > ``min_count`` and
     AverageScore > ``min_average``.
 
     Running totals run per episode and hour-long block with block offsets, so
     an episode holding a large share of all events is spread over many tasks.
     """
-    points = partials.groupBy("EpisodeId", "instant").agg(
-        F.sum("dn").alias("dn"), F.sum("dscored").alias("dscored"), F.sum("dtotal").alias("dtotal")
-    )
+    points = partials if folded else fold_sliding_partials(partials)
     points = points.withColumn("_blk", F.floor(F.unix_micros("instant") / F.lit(block_seconds * 1_000_000)))
     running = blocked_running_sums(points, ["EpisodeId"], [F.col("instant")], "_blk", ["dn", "dscored", "dtotal"])
     windows = running.select(
@@ -166,8 +167,8 @@ def fold_first_copies(partials: DataFrame) -> DataFrame:
     return partials.groupBy("event_id").agg(F.min_by(F.col("best"), order).alias("best"))
 
 
-def combine_first_copies(partials: DataFrame) -> DataFrame:
-    return fold_first_copies(partials).select("best.*")
+def combine_first_copies(partials: DataFrame, folded: bool = False) -> DataFrame:
+    return (partials if folded else fold_first_copies(partials)).select("best.*")
 
 
 def episode_summary(events: DataFrame) -> DataFrame:
@@ -187,12 +188,13 @@ def passthrough_output(path: str) -> BatchOutput:
 
 def tumbling_output(path: str, time: str = "enqueued_time", length: str = "5 seconds",
                     name: str = "TumblingOutput") -> BatchOutput:
-    return BatchOutput(name, path, lambda batch: window_partials(batch, time, length), fold_window_partials)
+    return BatchOutput(name, path, lambda batch: window_partials(batch, time, length), fold_window_partials, True)
 
 
 def hopping_output(path: str, time: str = "enqueued_time", length: str = "10 seconds", every: str = "5 seconds",
                    name: str = "HoppingOutput") -> BatchOutput:
-    return BatchOutput(name, path, lambda batch: window_partials(batch, time, length, every), fold_window_partials)
+    return BatchOutput(name, path, lambda batch: window_partials(batch, time, length, every), fold_window_partials,
+                       True)
 
 
 def sliding_output(path: str, time: str = "enqueued_time", length_seconds: int = 20,
@@ -201,15 +203,17 @@ def sliding_output(path: str, time: str = "enqueued_time", length_seconds: int =
 
 
 def dedup_output(path: str) -> BatchOutput:
-    return BatchOutput("DeduplicatedOutput", path, first_copy_partials, fold_first_copies)
+    return BatchOutput("DeduplicatedOutput", path, first_copy_partials, fold_first_copies, True)
 
 
 def read_windows(spark: SparkSession, output: BatchOutput) -> DataFrame:
-    return combine_window_partials(output.read(spark, PARTIAL_DDL))
+    partials, folded = output.read_parts(spark, PARTIAL_DDL)
+    return combine_window_partials(partials, folded)
 
 
 def read_sliding(spark: SparkSession, output: BatchOutput) -> DataFrame:
-    return combine_sliding_partials(output.read(spark, SLIDE_PARTIAL_DDL))
+    partials, folded = output.read_parts(spark, SLIDE_PARTIAL_DDL)
+    return combine_sliding_partials(partials, folded=folded)
 
 
 def compact_output(spark: SparkSession, output: BatchOutput) -> int | None:
@@ -227,4 +231,5 @@ def read_passthrough(spark: SparkSession, output: BatchOutput) -> DataFrame:
 
 
 def read_deduplicated(spark: SparkSession, output: BatchOutput) -> DataFrame:
-    return combine_first_copies(output.read(spark, DEDUP_PARTIAL_DDL))
+    partials, folded = output.read_parts(spark, DEDUP_PARTIAL_DDL)
+    return combine_first_copies(partials, folded)
