@@ -33,13 +33,10 @@ class CachedRun:
 
 def fingerprint(spark: SparkSession, df: DataFrame) -> str:
     """Hash of the query's canonical plan and of its input files' listings."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     entries = []
     for f in sorted(df.inputFiles()):
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        st = p.getFileSystem(conf).getFileStatus(p)
-        entries.append(f"{f}\t{st.getLen()}\t{st.getModificationTime()}")
+        length, modified = storage.file_status(spark, f)
+        entries.append(f"{f}\t{length}\t{modified}")
     h = hashlib.sha256()
     h.update(str(df.semanticHash()).encode())
     for e in entries:

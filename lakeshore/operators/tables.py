@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeshore import storage
 
 
 def write_table_path(df: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from lakeshore.functions import round_half_up_millis
 from lakeshore.functions.casting import fits_int, fits_smallint
@@ -57,7 +57,7 @@ class ColumnSpec:
         return f"{self.name} {t}{' NOT NULL' if self.required else ''}"
 
     def field(self) -> StructField:
-        return StructField(self.name, _parse_datatype_string(self.type), not self.required)
+        return StructField(self.name, DataType.fromDDL(self.type), not self.required)
 
 
 # The warehouse item table, in its own column order.
@@ -138,7 +138,7 @@ def external_csv_view(spark: SparkSession, path: str, columns: Sequence[str]) ->
     """
     from lakeshore.operators.export import csv_reader, escape_glob
 
-    schema = StructType([StructField(c, _parse_datatype_string("string"), True) for c in columns])
+    schema = StructType([StructField(c, StringType(), True) for c in columns])
     return csv_reader(spark).schema(schema).option("header", False).csv(escape_glob(path))
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeshore.operators import curate, export, identity, layout, tables, warehouse
 from lakeshore.operators.warehouse import EXTERNAL_PARQUET_ITEMS, WAREHOUSE_ITEMS

@@ -31,19 +31,20 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Writes a small UTF-8 file, replacing it atomically where the store allows."""
+def write_new_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Creates a small UTF-8 file; returns False, changing nothing, if it already exists.
+
+    Files are written once and never replaced: versions get new names.
+    """
     fs, p = _fs_and_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
+    if fs.exists(p):
+        return False
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    return True
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -65,17 +66,11 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Removes a file or folder that the calling job created in this run."""
+def file_status(spark: SparkSession, path: str) -> tuple[int, int]:
+    """(length in bytes, modification time in ms) of a file."""
     fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, s = _fs_and_path(spark, src)
-    _, d = _fs_and_path(spark, dst)
-    return bool(fs.rename(s, d))
+    st = fs.getFileStatus(p)
+    return int(st.getLen()), int(st.getModificationTime())
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
@@ -86,6 +81,21 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def latest_version(spark: SparkSession, folder: str, suffix: str = "") -> tuple[int, str] | None:
+    """(number, text) of the highest-numbered file ``<number><suffix>`` in a folder."""
+    numbers = [int(n[: len(n) - len(suffix)]) for n in list_names(spark, folder)
+               if n.endswith(suffix) and n[: len(n) - len(suffix)].isdigit()]
+    if not numbers:
+        return None
+    top = max(numbers)
+    return top, read_text(spark, f"{folder}/{top:012d}{suffix}") or ""
+
+
+def write_version(spark: SparkSession, folder: str, number: int, text: str, suffix: str = "") -> bool:
+    """Writes version ``number`` of a small file kept as numbered files in ``folder``."""
+    return write_new_text(spark, f"{folder}/{number:012d}{suffix}", text)
+
+
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts for a table stored at ``path``.
 

@@ -169,13 +169,24 @@ def bind_records(records: DataFrame, schema: StructType) -> DataFrame:
     return records.select(*cols, rescued_json.alias("_rescued_data"), F.col("file_path").alias("source_file"))
 
 
+SCHEMA_SUFFIX = ".schema.json"
+
+
 def load_schema(spark: SparkSession, location: str, initial: StructType) -> StructType:
-    """The stored schema, or ``initial`` stored now when none exists yet."""
-    text = storage.read_text(spark, f"{location}/schema.json")
-    if text is None:
-        storage.write_text(spark, f"{location}/schema.json", initial.json())
+    """The latest stored schema, or ``initial`` stored now as version 0 when none exists.
+
+    Each change of the schema is stored as a new numbered version.
+    """
+    latest = storage.latest_version(spark, location, SCHEMA_SUFFIX)
+    if latest is None:
+        storage.write_version(spark, location, 0, initial.json(), SCHEMA_SUFFIX)
         return initial
-    return StructType.fromJson(json.loads(text))
+    return StructType.fromJson(json.loads(latest[1]))
+
+
+def store_schema(spark: SparkSession, location: str, schema: StructType) -> None:
+    latest = storage.latest_version(spark, location, SCHEMA_SUFFIX)
+    storage.write_version(spark, location, 0 if latest is None else latest[0] + 1, schema.json(), SCHEMA_SUFFIX)
 
 
 def _new_columns(schema: StructType, headers: Sequence[Sequence[str]]) -> list[str]:
@@ -235,7 +246,7 @@ def _batch_handler(table: str, paths: IngestPaths, evolve: bool):
                 schema = StructType(
                     schema.fields + [StructField(n, StringType(), True, {"evolved": True})
                                      for n in added])
-                storage.write_text(spark, f"{paths.schema_location}/schema.json", schema.json())
+                store_schema(spark, paths.schema_location, schema)
                 spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'`{n}` string' for n in added)})")
                 evolved += added
         bound = bind_records(records, schema).withColumn("processing_time", F.current_timestamp())

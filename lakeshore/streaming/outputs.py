@@ -47,11 +47,10 @@ class BatchOutput:
 
     def snapshot(self, spark: SparkSession) -> tuple[int, str] | None:
         """(last batch id included, folder) of the latest compaction, if any."""
-        text = storage.read_text(spark, f"{self.path}/_compacted")
-        if not text:
+        latest = storage.latest_version(spark, f"{self.path}/_compacted")
+        if latest is None:
             return None
-        upto, folder = text.split("\t", 1)
-        return int(upto), folder
+        return latest[0], latest[1]
 
     def compacted_upto(self, spark: SparkSession) -> int | None:
         snap = self.snapshot(spark)
@@ -105,7 +104,7 @@ def compact(spark: SparkSession, output: BatchOutput, schema: str) -> int | None
     else:
         folder = f"{output.path}/compacted/upto={upto}"
         (output.fold(rows) if output.fold else rows).write.mode("overwrite").parquet(folder)
-    storage.write_text(spark, f"{output.path}/_compacted", f"{upto}\t{folder}")
+    storage.write_version(spark, f"{output.path}/_compacted", upto, folder)
     return upto
 
 
@@ -119,7 +118,7 @@ def _write_batch(outputs: Sequence[BatchOutput]):
         try:
             for out in pending:
                 out.derive(batch).write.mode("overwrite").parquet(out.batch_path(batch_id))
-                storage.write_text(spark, out.commit_path(batch_id), "")
+                storage.write_new_text(spark, out.commit_path(batch_id), "")
         finally:
             batch.unpersist()
 

@@ -10,7 +10,6 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakeshore.plans import landing, landing_sql
 from lakeshore.streaming import ingest
@@ -174,8 +173,8 @@ def test_drift_cases_and_incremental_runs(spark, tmp_path):
         (4, 40, '{"zone":"new, \\"quoted\\""}'),
         (5, None, None),
     }
-    stored = json.loads(open(f"{tmp_path}/schema/schema.json").read())
-    assert [f["name"] for f in stored["fields"]] == [c for c, _ in SCHEMA]
+    stored = ingest.load_schema(spark, str(tmp_path / "schema"), ingest.STOCK_COUNT_SCHEMA)
+    assert [f.name for f in stored.fields] == [c for c, _ in SCHEMA]
     spark.sql("DROP TABLE drift_check")
 
 
@@ -214,6 +213,8 @@ def test_evolution_adds_columns_without_rewriting_rows(spark, tmp_path):
     assert spark.table("evolve_check").columns[-1] == "zone"
     after = {f: os.path.getmtime(os.path.join(dp, f)) for dp, _, fs in os.walk(paths.table_path) for f in fs}
     assert all(after[f] == t for f, t in first.items())
-    stored = json.loads(open(f"{tmp_path}/schema/schema.json").read())
-    assert [f["name"] for f in stored["fields"]][-1] == "zone"
+    stored = ingest.load_schema(spark, str(tmp_path / "schema"), ingest.STOCK_COUNT_SCHEMA)
+    assert [f.name for f in stored.fields][-1] == "zone"
+    versions = sorted(n for n in os.listdir(tmp_path / "schema") if not n.startswith("."))
+    assert versions == ["000000000000.schema.json", "000000000001.schema.json"]
     spark.sql("DROP TABLE evolve_check")

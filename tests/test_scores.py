@@ -11,7 +11,7 @@ from lakeshore.plans import scores as score_plans
 from lakeshore.plans import scores_sql
 from lakeshore.streaming import scores
 from lakeshore.streaming.outputs import run_to_end
-from tests.compare import assert_same_rows, duckdb_over, rows_of
+from tests.compare import assert_same_rows, duckdb_over
 
 SQL_CHECKED = [
     ("score_passthrough", scores_sql.PASSTHROUGH_SQL),
@@ -103,7 +103,7 @@ def test_replayed_batch_is_not_counted_twice(spark, sf0001, tmp_path):
 
     for _ in range(2):
         out.derive(batch).write.mode("overwrite").parquet(out.batch_path(0))
-        storage.write_text(spark, out.commit_path(0), "")
+        storage.write_new_text(spark, out.commit_path(0), "")
     # A batch written but not committed is not read.
     out.derive(batch).write.mode("overwrite").parquet(out.batch_path(1))
     assert_same_rows(scores.read_windows(spark, out), duckdb_over(sf0001), scores_sql.TUMBLING_5S_SQL)
