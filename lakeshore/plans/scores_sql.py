@@ -44,10 +44,13 @@ GROUP BY 1, 2
 HAVING count(*) > 3 AND avg(e.score) > 3
 """
 
-PASSTHROUGH_SQL = "SELECT * FROM score_events"
+_EVENT_COLUMNS = """event_id, episode_id, player_id, score, timezone('UTC', event_time) AS event_time,
+       timezone('UTC', enqueued_time) AS enqueued_time, partition_id, sequence_number, properties"""
 
-DEDUPLICATED_SQL = """
-SELECT event_id, episode_id, player_id, score, event_time, enqueued_time, partition_id, sequence_number, properties
+PASSTHROUGH_SQL = f"SELECT {_EVENT_COLUMNS} FROM score_events"
+
+DEDUPLICATED_SQL = f"""
+SELECT {_EVENT_COLUMNS}
 FROM (SELECT *, row_number() OVER (PARTITION BY event_id
                                    ORDER BY enqueued_time, partition_id, sequence_number) AS rn
       FROM score_events)
@@ -56,7 +59,7 @@ WHERE rn = 1
 
 EPISODE_SUMMARY_SQL = """
 SELECT episode_id, count(*) AS event_count, count(score) AS scored_count, avg(score) AS average_score,
-       min(enqueued_time) AS first_enqueued, max(enqueued_time) AS last_enqueued
+       timezone('UTC', min(enqueued_time)) AS first_enqueued, timezone('UTC', max(enqueued_time)) AS last_enqueued
 FROM score_events GROUP BY episode_id
 """
 

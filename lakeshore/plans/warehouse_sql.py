@@ -61,5 +61,6 @@ WHERE MinifigType IN ('Droid', 'Toy')
 """
 
 DENIED_READERS_SQL = """
-SELECT * FROM principals WHERE lower(user_name) NOT IN ('dbo', 'teacher', 'student')
+SELECT principal_id, user_name, timezone('UTC', created_at) AS created_at
+FROM principals WHERE lower(user_name) NOT IN ('dbo', 'teacher', 'student')
 """
