@@ -63,3 +63,27 @@ def test_csv_round_trip(spark, tmp_path_factory, values):
     back = {tuple(r) for r in export.read_csv_text(spark, path).collect()}
     want = {(str(i), t, None if b is None else ("true" if b else "false")) for i, (t, b) in enumerate(values)}
     assert back == want
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(appends=st.lists(st.tuples(st.integers(0, 30), st.integers(1, 4), st.booleans()), min_size=1, max_size=4))
+def test_identity_keys_never_repeat(spark, tmp_path_factory, appends):
+    from pyspark.sql import functions as F
+
+    from lakeshore.operators import identity, tables
+
+    root = tmp_path_factory.mktemp("identity")
+    table = f"identity_prop_{uuid.uuid4().hex[:8]}"
+    identity.create_identity_table(spark, table, "ID", "INT", "v STRING", location=str(root / "t"))
+    issued = set()
+    for i, (n, parts, delete_top) in enumerate(appends):
+        rows = spark.range(n).select(F.col("id").cast("string").alias("v")).repartition(parts)
+        identity.insert_with_identity(spark, table, rows, ["v"], str(root / f"s{i}"))
+        ids = [r[0] for r in spark.table(table).select("ID").collect()]
+        assert len(ids) == len(set(ids))
+        new = set(ids) - issued
+        assert not issued or not new or min(new) > max(issued)
+        issued |= set(ids)
+        if delete_top and ids:
+            tables.delete_where(spark, table, F.col("ID") == F.lit(max(ids)))
+    spark.sql(f"DROP TABLE {table}")
