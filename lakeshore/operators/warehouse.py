@@ -188,24 +188,3 @@ def staged_append(spark: SparkSession, df: DataFrame, table: str, staging_dir: s
 def jdbc_append(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
     """Appends rows to a database table over JDBC (append mode only)."""
     df.write.mode("append").jdbc(url, table, properties=properties or {})
-
-
-def jdbc_read(spark: SparkSession, url: str, table: str | None = None, query: str | None = None,
-              properties: dict[str, str] | None = None, partition_column: str | None = None,
-              lower: int | None = None, upper: int | None = None, partitions: int | None = None) -> DataFrame:
-    """Reads a database table or query; ``partition_column`` splits the read into parallel ranges."""
-    reader = spark.read.format("jdbc").option("url", url)
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
-    if query is not None:
-        reader = reader.option("query", query)
-    else:
-        reader = reader.option("dbtable", table)
-    if partition_column is not None:
-        reader = (
-            reader.option("partitionColumn", partition_column)
-            .option("lowerBound", lower)
-            .option("upperBound", upper)
-            .option("numPartitions", partitions)
-        )
-    return reader.load()

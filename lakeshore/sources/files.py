@@ -1,5 +1,4 @@
-"""Reading files by path: SQL on a path, dated folders chosen by run parameters,
-and a database's table list over JDBC."""
+"""Reading files by path: SQL on a path and dated folders chosen by run parameters."""
 
 from __future__ import annotations
 
@@ -33,19 +32,3 @@ def scan_parameterized(spark: SparkSession, root: str, run_date: dt.date, name:
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load(escape_glob(f"{dated_folder(root, run_date)}/{name}"))
-
-
-# Base tables of a Derby-style catalog: schema and table names, tables only.
-DERBY_TABLE_LIST_QUERY = (
-    "SELECT t.TABLENAME AS table_name, s.SCHEMANAME AS schema_name, 'U' AS table_type "
-    "FROM SYS.SYSTABLES t JOIN SYS.SYSSCHEMAS s ON t.SCHEMAID = s.SCHEMAID WHERE t.TABLETYPE = 'T'"
-)
-
-
-def jdbc_list_tables(spark: SparkSession, url: str, catalog_query: str = DERBY_TABLE_LIST_QUERY,
-                     properties: dict[str, str] | None = None) -> DataFrame:
-    """Every (schema_name, table_name, table_type) a database lists, read over JDBC."""
-    reader = spark.read.format("jdbc").option("url", url).option("query", catalog_query)
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
-    return reader.load()
