@@ -117,3 +117,16 @@ def test_every_part_file_starts_with_the_header(spark, sf001, tmp_path):
     assert firsts.count() == 7
     assert all(r["first"] == header for r in firsts.collect())
     assert export.read_csv_text(spark, path).count() == people.count()
+
+
+def test_export_stages_sources_that_are_not_files(spark, tmp_path):
+    # Made-up table list and rows for the test.
+    tables = spark.createDataFrame([(1, "dbo", "t", "U")], "object_id bigint, schema_name string, table_name string, table_type string")
+    made = spark.range(25).selectExpr("id", "cast(id as string) AS t")
+
+    def source(schema, table):
+        return made if (schema, table) == ("dbo", "t") else None
+
+    manifest = export.bulk_export_tables(spark, tables, source, str(tmp_path), "s", "d", dt.date(2026, 3, 5)).collect()
+    assert manifest[0]["row_count"] == 25 and manifest[0]["status"] == "exported"
+    assert export.read_csv_text(spark, manifest[0]["path"]).count() == 25
