@@ -136,7 +136,8 @@ def external_csv_view(spark: SparkSession, path: str, columns: Sequence[str]) ->
 
     An unquoted empty field reads as NULL, a quoted empty one as empty text.
     """
-    from lakeshore.operators.export import csv_reader, escape_glob
+    from lakeshore.operators.export import csv_reader
+    from lakeshore.storage import escape_glob
 
     schema = StructType([StructField(c, StringType(), True) for c in columns])
     return csv_reader(spark).schema(schema).option("header", False).csv(escape_glob(path))

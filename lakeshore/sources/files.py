@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeshore.operators.export import escape_glob
+from lakeshore.storage import escape_glob
 
 
 def scan_sql_on_path(spark: SparkSession, fmt: str, path: str) -> DataFrame:

@@ -96,6 +96,17 @@ def write_version(spark: SparkSession, folder: str, number: int, text: str, suff
     return write_new_text(spark, f"{folder}/{number:012d}{suffix}", text)
 
 
+def escape_glob(path: str) -> str:
+    """Escapes the characters Hadoop would read as a glob, such as ``[``."""
+    out = []
+    for ch in path:
+        if ch in "[]{}*?\\":
+            out.append("\\" + ch)
+        else:
+            out.append(ch)
+    return "".join(out)
+
+
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts for a table stored at ``path``.
 
@@ -104,6 +115,6 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
     that file (its last character as a one-letter class).
     """
     if is_dir(spark, path):
-        return path
+        return escape_glob(path)
     head, last = path[:-1], path[-1]
-    return f"{head}[{last}]"
+    return f"{escape_glob(head)}[{escape_glob(last)}]"

@@ -37,3 +37,20 @@ def test_sql_on_path_and_dated_folders(spark, tmp_path):
     dated = files.scan_parameterized(spark, root, dt.date(2026, 3, 6), "[dbo]_[t].parquet")
     assert {tuple(r) for r in dated.select("id", "Year", "Month", "Day").collect()} == {(1, 2026, 3, 6), (2, 2026, 3, 6)}
     assert dated.where(F.col("t").isNull()).count() == 1
+
+
+def test_stream_path_for_a_single_file_in_an_awkward_folder(spark, odd, tmp_path):
+    from lakeshore import storage
+    from lakeshore.streaming import scores
+
+    folder = tmp_path / "data [v1]"
+    spark.read.parquet(f"{odd}/score_events.parquet").write.parquet(str(folder / "events"))
+    one = sorted(p for p in (folder / "events").iterdir() if p.name.endswith(".parquet"))[0]
+    glob = storage.stream_source_path(spark, str(one))
+    assert spark.read.parquet(glob).count() == spark.read.parquet(storage.escape_glob(str(one))).count()
+    rows = []
+    q = scores.read_score_stream(spark, str(folder / "events")).writeStream.foreachBatch(
+        lambda df, _: rows.append(df.count())).trigger(availableNow=True).option(
+        "checkpointLocation", str(tmp_path / "ck")).start()
+    q.awaitTermination()
+    assert sum(rows) == spark.read.parquet(f"{odd}/score_events.parquet").count()
