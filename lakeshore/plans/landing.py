@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions import utc_wall_clock
+from lakeshore.operators import curate
+from lakeshore.plans.catalog import pages
 from lakeshore.session import new_run_dir, new_table_name, table_file
 from lakeshore.streaming import ingest
 
@@ -86,3 +88,24 @@ def stock_totals(ingested: DataFrame) -> DataFrame:
 def stock_count_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock totals per store and day from every ingested landed file."""
     return stock_totals(ingest_landed_files(spark, data_dir))
+
+
+def stock_by_item_type(counts: DataFrame, items: DataFrame) -> DataFrame:
+    """Counted quantities per item type: stock-count lines joined to the current
+    items on set number; lines naming no current item fall under a NULL type.
+
+    The join is left to Spark and adaptive execution, which broadcasts the
+    items side only when its measured size allows; the aggregate is partial
+    before its shuffle.
+    """
+    joined = counts.select("set_num", "quantity").join(
+        items.select(F.col("SetNumber").alias("set_num"), "MinifigType"), "set_num", "left")
+    return joined.groupBy("MinifigType").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("quantity").cast("bigint").alias("total_quantity"),
+    )
+
+
+def stock_counts_by_item_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock-count quantities per item type from every landed file and the current items."""
+    return stock_by_item_type(ingest_landed_files(spark, data_dir), curate.current_items(pages(spark, data_dir)))

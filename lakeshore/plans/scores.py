@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.session import new_run_dir, table_file
@@ -111,3 +111,25 @@ def late_events(events: DataFrame, threshold_seconds: int = 30) -> DataFrame:
 def late_score_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late arrivals per episode over the whole event history."""
     return late_events(spark.read.parquet(score_events_path(data_dir)))
+
+
+def top_players(events: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` players with the highest total score in each episode, over each
+    event once (the first copy of every event id).
+
+    Totals are a grouped sum per episode and player; ranking runs on those
+    totals (one row per player, not per event), ties broken by player id.
+    """
+    once = scores.combine_first_copies(scores.first_copy_partials(events))
+    totals = once.groupBy("episode_id", "player_id").agg(
+        F.coalesce(F.sum("score"), F.lit(0)).cast("bigint").alias("total_score"),
+        F.count(F.lit(1)).alias("event_count"),
+    )
+    order = Window.partitionBy("episode_id").orderBy(F.col("total_score").desc(), F.col("player_id").asc())
+    ranked = totals.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k)
+
+
+def top_players_per_episode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top three players by total score in each episode, over deduplicated events."""
+    return top_players(spark.read.parquet(score_events_path(data_dir)))

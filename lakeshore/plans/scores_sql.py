@@ -76,3 +76,11 @@ FROM score_events
 WHERE event_time IS NOT NULL AND (epoch_us(enqueued_time) - epoch_us(event_time)) / 1000000.0 > 30
 GROUP BY episode_id
 """
+
+TOP_PLAYERS_SQL = f"""
+SELECT episode_id, player_id, total_score, event_count, rank FROM (
+  SELECT episode_id, player_id, CAST(coalesce(sum(score), 0) AS BIGINT) AS total_score, count(*) AS event_count,
+         row_number() OVER (PARTITION BY episode_id ORDER BY coalesce(sum(score), 0) DESC, player_id) AS rank
+  FROM ({DEDUPLICATED_SQL}) GROUP BY episode_id, player_id
+) WHERE rank <= 3
+"""

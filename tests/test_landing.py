@@ -218,3 +218,21 @@ def test_evolution_adds_columns_without_rewriting_rows(spark, tmp_path):
     versions = sorted(n for n in os.listdir(tmp_path / "schema") if not n.startswith("."))
     assert versions == ["000000000000.schema.json", "000000000001.schema.json"]
     spark.sql("DROP TABLE evolve_check")
+
+
+def test_stock_by_item_type_matches_brute_force(spark, odd):
+    from lakeshore.plans import catalog_sql
+
+    types = {r[0]: r[1] for r in duckdb_over(odd).execute(
+        f"SELECT SetNumber, MinifigType FROM ({catalog_sql.CURRENT_ITEMS_SQL})").fetchall()}
+    want = {}
+    for key, n in brute_force(_landed(spark, odd)).items():
+        kind = types.get(key[1]) if key[1] is not None else None
+        w = want.setdefault(kind, [0, 0, False])
+        w[0] += n
+        if key[3] is not None:
+            w[1] += key[3] * n
+            w[2] = True
+    got = {r["MinifigType"]: (r["line_count"], r["total_quantity"])
+           for r in landing.stock_counts_by_item_type(spark, odd).collect()}
+    assert got == {k: (v[0], v[1] if v[2] else None) for k, v in want.items()}

@@ -144,3 +144,10 @@ def test_compaction_keeps_results_and_later_batches(spark, sf0001, tmp_path):
     assert_same_rows(scores.read_sliding(spark, outputs[2]), con, scores_sql.SLIDING_20S_SQL)
     folded = spark.read.parquet(f"{run}/t/compacted/upto={outputs[0].compacted_upto(spark)}")
     assert folded.count() == folded.select("EpisodeId", "WindowEndTime").distinct().count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_top_players(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_same_rows(score_plans.top_players_per_episode(spark, data_dir), duckdb_over(data_dir),
+                     scores_sql.TOP_PLAYERS_SQL)
