@@ -41,6 +41,7 @@ from pyspark.sql.types import (
 
 from lakeshore import storage
 from lakeshore.functions import parse_iso_instant
+from lakeshore.operators.export import infer_types
 
 # The stock-count files' columns and types.
 STOCK_COUNT_SCHEMA = StructType([
@@ -184,6 +185,28 @@ def load_schema(spark: SparkSession, location: str, initial: StructType) -> Stru
     return StructType.fromJson(json.loads(latest[1]))
 
 
+def stored_schema(spark: SparkSession, location: str) -> StructType | None:
+    latest = storage.latest_version(spark, location, SCHEMA_SUFFIX)
+    return None if latest is None else StructType.fromJson(json.loads(latest[1]))
+
+
+def infer_schema(records: DataFrame) -> StructType:
+    """Column names from the headers (in order of first arrival) and types inferred
+    from the values, for a first run with no declared schema."""
+    firsts = records.groupBy("header").agg(F.min(F.struct("landed_at", "file_path")).alias("_first"))
+    names: list[str] = []
+    for row in firsts.orderBy("_first").collect():
+        names.extend(n for n in row["header"] if n not in names)
+    h, v = F.col("header"), F.col("fields")
+    text = records.select(*[
+        F.nullif(F.when(F.array_position(h, F.lit(n)) > 0,
+                        F.try_element_at(v, F.array_position(h, F.lit(n)).cast("int"))), F.lit("")).alias(n)
+        for n in names
+    ])
+    typed = infer_types(text)
+    return StructType([StructField(f.name, f.dataType, True) for f in typed.schema.fields])
+
+
 def store_schema(spark: SparkSession, location: str, schema: StructType) -> None:
     latest = storage.latest_version(spark, location, SCHEMA_SUFFIX)
     storage.write_version(spark, location, 0 if latest is None else latest[0] + 1, schema.json(), SCHEMA_SUFFIX)
@@ -230,15 +253,18 @@ def _loaded_paths(spark: SparkSession, paths: IngestPaths, before_batch: int) ->
     return done.where(F.col("batch_id") < before_batch).select("file_path")
 
 
-def _batch_handler(table: str, paths: IngestPaths, evolve: bool):
+def _batch_handler(table: str, paths: IngestPaths, evolve: bool, declared: StructType | None):
     def handle(files: DataFrame, batch_id: int) -> None:
         spark = files.sparkSession
         fresh = files.join(_loaded_paths(spark, paths, batch_id), "file_path", "left_anti")
         staged = f"{paths.checkpoint}/_records/batch_id={batch_id}"
         split_records(fresh).write.mode("overwrite").parquet(staged)
         records = spark.read.parquet(staged)
-        schema = load_schema(spark, paths.schema_location, STOCK_COUNT_SCHEMA)
+        schema = stored_schema(spark, paths.schema_location)
+        if schema is None:
+            schema = load_schema(spark, paths.schema_location, declared if declared is not None else infer_schema(records))
         evolved = [f.name for f in schema.fields if f.metadata.get("evolved")]
+        create_ingest_table(spark, table, paths, schema, evolved)
         if evolve:
             headers = [r[0] for r in records.select("header").distinct().collect()]
             added = _new_columns(schema, headers)
@@ -260,27 +286,34 @@ def _batch_handler(table: str, paths: IngestPaths, evolve: bool):
 
 
 def ingest(spark: SparkSession, files: DataFrame, table: str, paths: IngestPaths, evolve: bool = False,
-           processing_time: str | None = None) -> None:
+           processing_time: str | None = None, schema: StructType | None = STOCK_COUNT_SCHEMA) -> None:
     """Loads the waiting landed files once each into ``table``, then stops.
 
     ``files`` is a stream from ``read_landed_stream`` or
-    ``read_landing_folder_stream``. With ``processing_time`` the query keeps
-    polling instead of stopping (and is returned running by ``start_ingest``).
+    ``read_landing_folder_stream``. ``schema`` is stored on the first run;
+    with ``schema=None`` the first run infers it from the files it loads. A
+    stored schema always wins on later runs. With ``processing_time`` the
+    query keeps polling instead of stopping (and is returned running by
+    ``start_ingest``).
     """
-    query = start_ingest(spark, files, table, paths, evolve, processing_time)
+    query = start_ingest(spark, files, table, paths, evolve, processing_time, schema)
     if processing_time is None:
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
-        spark.catalog.refreshTable(table)
+        if spark.catalog.tableExists(table):
+            spark.catalog.refreshTable(table)
 
 
 def start_ingest(spark: SparkSession, files: DataFrame, table: str, paths: IngestPaths, evolve: bool = False,
-                 processing_time: str | None = None):
-    schema = load_schema(spark, paths.schema_location, STOCK_COUNT_SCHEMA)
-    evolved = [f.name for f in schema.fields if f.metadata.get("evolved")]
-    create_ingest_table(spark, table, paths, schema, evolved)
-    writer = files.writeStream.foreachBatch(_batch_handler(table, paths, evolve)).option(
+                 processing_time: str | None = None, schema: StructType | None = STOCK_COUNT_SCHEMA):
+    known = stored_schema(spark, paths.schema_location)
+    if known is None and schema is not None:
+        known = load_schema(spark, paths.schema_location, schema)
+    if known is not None:
+        evolved = [f.name for f in known.fields if f.metadata.get("evolved")]
+        create_ingest_table(spark, table, paths, known, evolved)
+    writer = files.writeStream.foreachBatch(_batch_handler(table, paths, evolve, schema)).option(
         "checkpointLocation", f"{paths.checkpoint}/stream")
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()

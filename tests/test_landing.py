@@ -236,3 +236,21 @@ def test_stock_by_item_type_matches_brute_force(spark, odd):
     got = {r["MinifigType"]: (r["line_count"], r["total_quantity"])
            for r in landing.stock_counts_by_item_type(spark, odd).collect()}
     assert got == {k: (v[0], v[1] if v[2] else None) for k, v in want.items()}
+
+
+def test_first_run_infers_and_stores_the_schema(spark, tmp_path):
+    # Made-up landed files for the test, one per drift case.
+    source = str(tmp_path / "landing")
+    paths = ingest.IngestPaths(str(tmp_path / "t"), str(tmp_path / "ck"), str(tmp_path / "schema"))
+    _arrive(spark, source, 0, [("c/1.csv", "id,v,at\n1,10,2026-03-02T10:00:00Z\n")])
+    ingest.ingest(spark, ingest.read_landed_stream(spark, source), "infer_check", paths, schema=None)
+    stored = ingest.load_schema(spark, str(tmp_path / "schema"), ingest.STOCK_COUNT_SCHEMA)
+    assert [(f.name, f.dataType.simpleString()) for f in stored.fields] == [
+        ("id", "int"), ("v", "int"), ("at", "timestamp")]
+    later = [("c/2.csv", "id,v\n2,oops\n"), ("c/3.csv", "v,id\n30,3\n"), ("c/4.csv", "id,v,z\n4,40,new\n"),
+             ("c/5.csv", "id\n5\n")]
+    _arrive(spark, source, 1, later)
+    ingest.ingest(spark, ingest.read_landed_stream(spark, source), "infer_check", paths, schema=None)
+    got = {(r["id"], r["v"], r["_rescued_data"]) for r in spark.table("infer_check").collect()}
+    assert got == {(1, 10, None), (2, None, '{"v":"oops"}'), (3, 30, None), (4, 40, '{"z":"new"}'), (5, None, None)}
+    spark.sql("DROP TABLE infer_check")
