@@ -3,8 +3,6 @@ partitioned layouts, incremental snapshot merges and stored reports."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,8 +129,8 @@ def items_for_month(spark: SparkSession, data_dir: str, year: int = 2025, month:
     return spark.table(name).where((F.col("Year") == F.lit(year)) & (F.col("Month") == F.lit(month)))
 
 
-# Snapshots downloaded before this instant form the initial current items.
-INITIAL_SNAPSHOT_CUTOFF = dt.datetime(2026, 2, 15)
+# Snapshots downloaded before this instant (UTC) form the initial current items.
+INITIAL_SNAPSHOT_CUTOFF = "2026-02-15T00:00:00Z"
 
 _STORED = [*CURATED_COLUMNS, "fetched_at"]
 
@@ -167,7 +165,7 @@ def merge_snapshot_into_current(spark: SparkSession, data_dir: str) -> DataFrame
     run = new_run_dir(spark, "merge")
     table = new_table_name("current_items_merged")
     all_pages = pages(spark, data_dir)
-    initial = all_pages.where(F.col("fetched_at") < F.lit(INITIAL_SNAPSHOT_CUTOFF))
+    initial = all_pages.where(F.col("fetched_at") < F.lit(INITIAL_SNAPSHOT_CUTOFF).cast("timestamp"))
     start = dedup.latest_per_key(curate.curate_items(initial, keep=["fetched_at"]), "SetNumber", curate.version_order(), _STORED)
     tables.save_external_table(start, table, f"{run}/current_items")
     progress = f"{run}/merged_pages"
