@@ -32,15 +32,24 @@ class CachedRun:
 
 
 def fingerprint(spark: SparkSession, df: DataFrame) -> str:
-    """Hash of the query's canonical plan and of its input files' listings."""
-    entries = []
-    for f in sorted(df.inputFiles()):
-        length, modified = storage.file_status(spark, f)
-        entries.append(f"{f}\t{length}\t{modified}")
+    """Hash of the query's canonical plan and of its input files' listings.
+
+    The listing is read by Spark's ``binaryFile`` source without file contents
+    and folded by an order-free aggregate (``bit_xor`` of a hash of path,
+    size and modification time, and the file count), so even a table of
+    very many files is fingerprinted by a distributed job, not by the driver.
+    """
+    files = df.inputFiles()
+    listed = "0:0"
+    if files:
+        meta = spark.read.format("binaryFile").load([storage.escape_glob(f) for f in files])
+        row = meta.agg(
+            F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h"), F.count(F.lit(1)).alias("n")
+        ).first()
+        listed = f"{row['h']}:{row['n']}"
     h = hashlib.sha256()
     h.update(str(df.semanticHash()).encode())
-    for e in entries:
-        h.update(e.encode("utf-8"))
+    h.update(listed.encode())
     return h.hexdigest()[:32]
 
 

@@ -66,13 +66,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def file_status(spark: SparkSession, path: str) -> tuple[int, int]:
-    """(length in bytes, modification time in ms) of a file."""
-    fs, p = _fs_and_path(spark, path)
-    st = fs.getFileStatus(p)
-    return int(st.getLen()), int(st.getModificationTime())
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside a folder (empty if it is missing)."""
     fs, p = _fs_and_path(spark, path)
