@@ -87,3 +87,42 @@ def test_identity_keys_never_repeat(spark, tmp_path_factory, appends):
         if delete_top and ids:
             tables.delete_where(spark, table, F.col("ID") == F.lit(max(ids)))
     spark.sql(f"DROP TABLE {table}")
+
+
+def test_blocked_numbering_equals_a_plain_window_with_a_hot_key(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from lakeshore.operators.dedup import number_versions
+    from lakeshore.operators.ordering import blocked_running_sums
+
+    # Made-up rows for the test: key 'hot' holds a third of them, spread over many days; NULL is a key too.
+    n = 30_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 7 == 0, F.lit(None))
+        .otherwise(F.concat(F.lit("k"), (F.col("id") % 500).cast("string"))).alias("k"),
+        F.when(F.col("id") % 11 == 0, F.lit(None)).otherwise(
+            F.timestamp_seconds(F.lit(1_700_000_000) + (F.col("id") * 7919) % (86400 * 90))).alias("t"),
+        (F.col("id") % 13).alias("v"),
+    )
+    ranked = number_versions(df, "k", F.col("t"))
+    w = Window.partitionBy("k").orderBy(F.col("t").desc_nulls_last())
+    expect_rank = df.withColumn("r", F.rank().over(w)).withColumn("c", F.count(F.lit(1)).over(
+        w.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
+    # RN must fall inside the tie group's range [rank, rank + ties - 1] and be unique per key.
+    joined = ranked.join(expect_rank.select("k", "t", "r", "c").distinct(),
+                         ranked["k"].eqNullSafe(expect_rank["k"]) & ranked["t"].eqNullSafe(expect_rank["t"]))
+    assert joined.where((F.col("RN") < F.col("r")) | (F.col("RN") > F.col("c"))).count() == 0
+    assert ranked.groupBy("k").agg(F.countDistinct("RN").alias("d"), F.count(F.lit(1)).alias("n")).where(
+        "d != n").count() == 0
+    timed = df.where(F.col("t").isNotNull()).withColumn("u", F.unix_micros("t")).withColumn(
+        "blk", F.floor(F.col("u") / F.lit(86400 * 1_000_000)))
+    got = blocked_running_sums(timed, ["k"], [F.col("u"), F.col("v")], "blk", ["v"])
+    plain = timed.withColumn("p", F.sum("v").over(Window.partitionBy("k").orderBy("u", "v").rowsBetween(
+        Window.unboundedPreceding, 0)))
+    # Rows equal in (k, u, v) may swap places, so compare each such group by its largest total.
+    g = got.groupBy("k", "u", "v").agg(F.max("running_v").alias("a"))
+    p = plain.groupBy("k", "u", "v").agg(F.max("p").alias("b"))
+    both = g.join(p, g["k"].eqNullSafe(p["k"]) & (g["u"] == p["u"]) & (g["v"] == p["v"]))
+    assert both.count() == g.count() == p.count()
+    assert both.where(F.col("a") != F.col("b")).count() == 0
