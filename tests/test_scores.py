@@ -151,3 +151,17 @@ def test_top_players(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(score_plans.top_players_per_episode(spark, data_dir), duckdb_over(data_dir),
                      scores_sql.TOP_PLAYERS_SQL)
+
+
+def test_polling_trigger_processes_waiting_files(spark, sf0001, tmp_path):
+    from lakeshore.streaming.outputs import start_fan_out
+
+    run = str(tmp_path / "poll")
+    outputs = [scores.tumbling_output(f"{run}/t")]
+    query = start_fan_out(scores.read_score_stream(spark, score_plans.score_events_path(sf0001)), outputs,
+                          f"{run}/_checkpoint", processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(scores.read_windows(spark, outputs[0]), duckdb_over(sf0001), scores_sql.TUMBLING_5S_SQL)
