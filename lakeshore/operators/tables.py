@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeshore import storage
+
 
 
 def write_table_path(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -182,30 +184,100 @@ def replace_rows(spark: SparkSession, table: str, new_rows: DataFrame) -> None:
     _swap_in(spark, table, new_rows, table_layout(spark, table))
 
 
-def update_where(spark: SparkSession, table: str, assignments: Mapping[str, Column], condition: Column) -> None:
+# Above this many touched partitions a partition-scoped rewrite falls back to a whole-table one.
+MAX_PARTITIONS_SWITCHED = 1000
+
+
+def _partition_literal(value: object) -> str:
+    if isinstance(value, (bool,)):
+        return "true" if value else "false"
+    if isinstance(value, (int, float)):
+        return str(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _rewrite_partitions(spark: SparkSession, table: str, layout: Layout, condition: Column, transform) -> bool:
+    """Rewrites only the partitions holding rows where ``condition`` is true.
+
+    Each touched partition is switched to its new folder (or dropped when it
+    ends up empty) on its own, so the cost follows the touched data; a
+    failure part-way leaves some partitions switched. Returns False, changing
+    nothing, when the table cannot be handled this way.
+    """
+    current = spark.table(table)
+    parts = list(layout.partition_by)
+    # Integer partition values name their folders as written; other types fall back.
+    if any(current.schema[c].dataType.simpleString() not in ("tinyint", "smallint", "int", "bigint") for c in parts):
+        return False
+    touched = current.where(F.coalesce(condition, F.lit(False))).select(*parts).distinct().limit(
+        MAX_PARTITIONS_SWITCHED + 1).collect()
+    if len(touched) > MAX_PARTITIONS_SWITCHED or any(v is None for r in touched for v in r):
+        return False
+    if not touched:
+        return True
+    pick = None
+    for r in touched:
+        one = None
+        for c in parts:
+            eq = F.col(c) == F.lit(r[c])
+            one = eq if one is None else one & eq
+        pick = one if pick is None else pick | one
+    location = table_location(spark, table)
+    staged = f"{location.rstrip('/').rsplit('/', 1)[0]}/_rewrite-{uuid.uuid4().hex[:12]}"
+    transform(current.where(pick)).write.format(layout.fmt).mode("errorifexists").partitionBy(*parts).save(staged)
+    written = {}
+    if any("=" in n for n in storage.list_names(spark, staged)):
+        for r in spark.read.format(layout.fmt).load(staged).select(
+                *parts, F.col("_metadata.file_path").alias("_f")).distinct().collect():
+            written[tuple(r[c] for c in parts)] = r["_f"].rsplit("/", 1)[0]
+    for r in touched:
+        key = tuple(r[c] for c in parts)
+        spec = ", ".join(f"`{c}` = {_partition_literal(v)}" for c, v in zip(parts, key))
+        if key in written:
+            spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{written[key]}'")
+        else:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
+    spark.catalog.refreshTable(table)
+    return True
+
+
+def update_where(spark: SparkSession, table: str, assignments: Mapping[str, Column], condition: Column,
+                 scope: str = "table") -> None:
     """Sets columns on rows where ``condition`` is true; NULL conditions leave the row alone.
 
-    All assignments see the old row. The table is rewritten as a new folder
-    and switched to it, so a failed run changes nothing.
+    All assignments see the old row. By default the table is rewritten as a
+    new folder and switched to it in one step, so a failed run changes
+    nothing. ``scope="partitions"`` rewrites only the partitions holding
+    matching rows (when no partition column is assigned), trading that
+    single switch for work proportional to the touched partitions.
     """
     layout = table_layout(spark, table)
     current = spark.table(table)
     hit = F.coalesce(condition, F.lit(False))
-    new_rows = current.select(
-        *[
-            (F.when(hit, assignments[c].cast(current.schema[c].dataType)).otherwise(F.col(c)) if c in assignments else F.col(c)).alias(c)
-            for c in current.columns
-        ]
-    )
-    _swap_in(spark, table, new_rows, layout)
+    types = {f.name: f.dataType for f in current.schema.fields}
+
+    def transform(rows: DataFrame) -> DataFrame:
+        return rows.select(*[
+            (F.when(hit, assignments[c].cast(types[c])).otherwise(F.col(c)) if c in assignments else F.col(c)).alias(c)
+            for c in rows.columns
+        ])
 
+    if (scope == "partitions" and layout.partition_by and not layout.buckets
+            and not set(assignments) & set(layout.partition_by)
+            and _rewrite_partitions(spark, table, layout, condition, transform)):
+        return
+    _swap_in(spark, table, transform(current), layout)
 
-def delete_where(spark: SparkSession, table: str, condition: Column) -> None:
+
+def delete_where(spark: SparkSession, table: str, condition: Column, scope: str = "table") -> None:
     """Removes rows where ``condition`` is true; rows where it is NULL stay.
 
-    Rewritten as a whole, so partitions left without rows disappear.
+    Partitions left without rows disappear. As for ``update_where``,
+    ``scope="partitions"`` rewrites only the partitions holding matching rows.
     """
     layout = table_layout(spark, table)
-    current = spark.table(table)
     keep = ~F.coalesce(condition, F.lit(False))
-    _swap_in(spark, table, current.where(keep), layout)
+    if (scope == "partitions" and layout.partition_by and not layout.buckets
+            and _rewrite_partitions(spark, table, layout, condition, lambda rows: rows.where(keep))):
+        return
+    _swap_in(spark, table, spark.table(table).where(keep), layout)

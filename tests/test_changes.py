@@ -179,3 +179,36 @@ def test_each_partition_holds_only_its_month(spark, odd):
         | ~(F.coalesce(F.col("Month").cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")) == F.col("m")))
     assert wrong.count() == 0
     assert df.select("SetNumber").distinct().count() == df.count()
+
+
+def test_partition_scoped_rewrite_touches_only_matching_partitions(spark, sf001, tmp_path):
+    from lakeshore.operators import layout
+
+    items = changes.with_year_month(catalog.latest_item_versions(spark, sf001))
+    layout.write_partitioned(items, "scoped_check", str(tmp_path / "m"), ["Year", "Month"])
+
+    def locations():
+        return {r[0]: r[1] for r in spark.table("scoped_check").select(
+            F.concat_ws("/", "Year", "Month"), F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]+$", 1)
+        ).distinct().collect()}
+
+    before_rows = rows_of(spark.table("scoped_check"))
+    before = locations()
+    one = items.where("Year IS NOT NULL").select("Year", "Month", "SetNumber").orderBy("SetNumber").first()
+    tables.update_where(spark, "scoped_check", {"Name": F.lit("changed")}, F.col("SetNumber") == one["SetNumber"],
+                        scope="partitions")
+    after = locations()
+    key = f"{one['Year']}/{one['Month']}"
+    assert after[key] != before[key]
+    assert all(after[k] == v for k, v in before.items() if k != key)
+    got = rows_of(spark.table("scoped_check"))
+    assert sum(got.values()) == sum(before_rows.values())
+    assert spark.table("scoped_check").where(F.col("Name") == "changed").select("SetNumber").collect()[0][0] == one["SetNumber"]
+    # Deleting every row of a partition drops it; other partitions keep their folders.
+    cond = (F.col("Year") == one["Year"]) & (F.col("Month") == one["Month"])
+    tables.delete_where(spark, "scoped_check", cond, scope="partitions")
+    parts = [r[0] for r in spark.sql("SHOW PARTITIONS scoped_check").collect()]
+    assert f"Year={one['Year']}/Month={one['Month']}" not in parts
+    assert spark.table("scoped_check").where(cond).count() == 0
+    assert all(locations()[k] == v for k, v in before.items() if k != key)
+    spark.sql("DROP TABLE scoped_check")
