@@ -68,20 +68,26 @@ def apply_summary(
     updated: Mapping[str, Column],
     created: Mapping[str, Column],
 ) -> DataFrame:
-    """Joins the stored rows with the per-key change summary.
+    """The stored rows with the per-key change summary applied.
 
     ``updated`` gives each output column for a row that survives from the
     table, ``created`` for a row made by an insert; both may use the stored
     columns and the summary's ``v__value`` / ``v__from_insert`` columns.
-    Rows without changes pass through unchanged.
+
+    The summary has one row per changed key, usually far fewer than the
+    table, and always sits on the build side of the joins: rows without
+    changes come from an anti join, changed rows from an inner join, and new
+    keys from the summary minus the changed keys already stored. Adaptive
+    execution broadcasts the summary when its measured size allows, so the
+    table itself is not shuffled; otherwise the joins shuffle as usual.
     """
-    joined = current.withColumn("_stored", F.lit(True)).join(
-        summary, current[key] == summary[change_key], "full_outer"
-    )
-    survives = F.col("_stored").isNotNull() & (F.col("_deleted").isNull() | ~F.col("_deleted"))
-    made = ~survives & F.coalesce(F.col("_created"), F.lit(False))
-    kept = joined.where(survives | made)
-    cols = []
-    for c in current.columns:
-        cols.append(F.when(survives, updated.get(c, F.col(c))).otherwise(created[c]).alias(c))
-    return kept.select(*cols)
+    keys = summary.select(F.col(change_key).alias(key))
+    unchanged = current.join(keys, key, "left_anti").select(*current.columns)
+    survives = F.col("_deleted").isNull() | ~F.col("_deleted")
+    changed = current.join(summary, current[key] == summary[change_key], "inner").where(survives)
+    changed = changed.select(*[updated.get(c, F.col(c)).alias(c) for c in current.columns])
+    stored_changed = current.select(key).join(keys, key, "left_semi")
+    new = summary.join(stored_changed, summary[change_key] == stored_changed[key], "left_anti").where(
+        F.coalesce(F.col("_created"), F.lit(False)))
+    new = new.select(*[created[c].alias(c) for c in current.columns])
+    return unchanged.unionByName(changed).unionByName(new).select(*current.columns)
