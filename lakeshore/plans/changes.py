@@ -152,9 +152,16 @@ def merge_new_pages(spark: SparkSession, all_pages: DataFrame, table: str, progr
         return 0
     staged = f"{progress}_staging-{new_table_name('p')}"
     new_pages.write.parquet(staged)
-    fresh = curate.curate_items(spark.read.parquet(staged), keep=["fetched_at"])
-    both = spark.table(table).unionByName(fresh.select(*_STORED))
-    tables.replace_rows(spark, table, dedup.latest_per_key(both, "SetNumber", curate.version_order(), _STORED))
+    fresh = dedup.latest_per_key(curate.curate_items(spark.read.parquet(staged), keep=["fetched_at"]),
+                                 "SetNumber", curate.version_order(), _STORED)
+    # Only keys the new pages carry are compared; the new keys sit on the build
+    # side of the joins, so the stored table is read but not shuffled.
+    stored = spark.table(table)
+    keys = fresh.select("SetNumber")
+    unchanged = stored.join(keys, "SetNumber", "left_anti").select(*_STORED)
+    rivals = stored.join(keys, "SetNumber", "left_semi").select(*_STORED).unionByName(fresh)
+    winners = dedup.latest_per_key(rivals, "SetNumber", curate.version_order(), _STORED)
+    tables.replace_rows(spark, table, unchanged.unionByName(winners).select(*_STORED))
     spark.read.parquet(staged).select("page_id").write.mode("append").parquet(progress)
     return count
 
