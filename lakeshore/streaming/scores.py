@@ -233,3 +233,28 @@ def read_passthrough(spark: SparkSession, output: BatchOutput) -> DataFrame:
 def read_deduplicated(spark: SparkSession, output: BatchOutput) -> DataFrame:
     partials, folded = output.read_parts(spark, DEDUP_PARTIAL_DDL)
     return combine_first_copies(partials, folded)
+
+
+def watermarked_windows(events: DataFrame, time: str, length: str, every: str | None = None,
+                        delay: str = "2 hours") -> DataFrame:
+    """Spark's own stateful window aggregation, for streams where rows later than
+    ``delay`` behind the newest time may be dropped.
+
+    The engine keeps one state row per open window and discards it once the
+    watermark passes; in append mode each window is emitted once, when final.
+    Use the partial outputs above when every row must count however late.
+    Windows cover ``(end - length, end]`` as elsewhere.
+    """
+    shifted = events.where(F.col(time).isNotNull()).withColumn(
+        "_t", F.timestamp_micros(F.unix_micros(time) - F.lit(1))).withWatermark("_t", delay)
+    w = F.window("_t", length, every) if every else F.window("_t", length)
+    return (
+        shifted.groupBy(F.col("episode_id"), w.alias("_w"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count("score").alias("scored"), F.sum("score").alias("total"))
+        .select(
+            F.col("episode_id").alias("EpisodeId"),
+            F.col("_w.end").alias("WindowEndTime"),
+            F.col("n").cast("bigint").alias("ScoreCount"),
+            F.try_divide(F.col("total").cast("double"), F.col("scored")).alias("AverageScore"),
+        )
+    )

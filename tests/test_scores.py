@@ -165,3 +165,12 @@ def test_polling_trigger_processes_waiting_files(spark, sf0001, tmp_path):
     finally:
         query.stop()
     assert_same_rows(scores.read_windows(spark, outputs[0]), duckdb_over(sf0001), scores_sql.TUMBLING_5S_SQL)
+
+
+def test_watermarked_windows_match_reference_in_complete_mode(spark, sf0001):
+    stream = scores.read_score_stream(spark, score_plans.score_events_path(sf0001))
+    name = "watermarked_windows_check"
+    query = (scores.watermarked_windows(stream, "enqueued_time", "5 seconds").writeStream.outputMode("complete")
+             .format("memory").queryName(name).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert_same_rows(spark.table(name), duckdb_over(sf0001), scores_sql.TUMBLING_5S_SQL)
