@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import repeated_spans
+from lakeshore.llm import repeated_spans, simhash
 from lakeshore.session import table_file
 
 
@@ -25,3 +25,9 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     keys = docs.select("doc_id", repeated_spans.text_key(F.col("text")).alias("text_key"))
     return keys.join(texts, "text_key").drop("text_key")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the group of near-duplicates it belongs to."""
+    groups = simhash.near_duplicate_groups(_documents(spark, data_dir), shingle_words=4, max_bits=4)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
