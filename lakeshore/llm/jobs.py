@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import repeated_spans, simhash
+from lakeshore.llm import mixing, repeated_spans, sharding, simhash, url_filter
+from lakeshore.llm.columns import word_count
 from lakeshore.session import table_file
 
 
@@ -31,3 +32,37 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the group of near-duplicates it belongs to."""
     groups = simhash.near_duplicate_groups(_documents(spark, data_dir), shingle_words=4, max_bits=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def documents_in_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents dealt to 16 shards whose row counts are at most one apart."""
+    data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    docs = _documents(spark, data_dir).select(
+        "doc_id", (F.octet_length(data) + 1).cast("long").alias("size"), F.crc32(data).alias("text_crc32"))
+    placed = sharding.assign_shards(docs, 16, ["doc_id", "text_crc32", "size"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix by source weights 1, 2, 3, ... takes of each document, none more than three times."""
+    docs = _documents(spark, data_dir)
+    mixed = mixing.mix_sources(docs, word_count(F.col("text")), weights=(1, 2, 3), max_epochs=3)
+    return mixed.select("doc_id", "size", "source_size", "target",
+                        (F.col("size") * F.col("repetitions")).alias("taken"), "source", "repetitions")
+
+
+# Rules of the web crawl, as (verdict, host and start of path).
+URL_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the crawl's rules allow or block each page, and the rule that decides."""
+    pages = spark.read.parquet(table_file(data_dir, "pages")).select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
