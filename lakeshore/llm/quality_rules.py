@@ -48,27 +48,38 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _words_in_repeats(words: Column, window: int = 3) -> Column:
-    """Number of words that stand in a ``window``-word sequence found twice or more in ``words``."""
-    count = F.size(words)
-    bits = F.length(F.bin(count))  # the low bits of a sequence's hash give way to its position
-
-    def positions(hashes: Column) -> Column:
-        at = F.slice(hashes, 1, F.greatest(count - window + 1, F.lit(0)))
-        coded = F.transform(at, lambda first, i: F.call_function(
-            "shiftleft", F.xxhash64(first, *[hashes[i + k] for k in range(1, window)]), bits) + i)
-        sequence = lambda code: F.call_function("shiftright", code, bits)
-        twice = lambda codes: F.filter(codes, lambda code, i: F.coalesce(
-            sequence(code) == sequence(F.get(codes, i + 1)), F.lit(False)) | F.coalesce(
-            sequence(code) == sequence(F.get(codes, i - 1)), F.lit(False)))
-        return F.transform(_let(F.sort_array(coded), twice), lambda code: code - F.call_function(
-            "shiftleft", sequence(code), bits))
-
-    covered = lambda starts: F.aggregate(
-        F.transform(starts, lambda start, i: F.least(F.lit(window), F.coalesce(F.get(starts, i + 1) - start, F.lit(window)))),
-        F.lit(0).cast("long"), lambda total, new: total + new)
+def _words(text: Column) -> Column:
+    """The words of a text, as an array."""
+    trimmed = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
+
+
+def _words_in_repeats(words: Column) -> Column:
+    """Number of words that stand in a three-word sequence found twice or more in ``words``."""
+    shift = lambda direction, value, bits: F.call_function(f"shift{direction}", value, bits)
+
+    def covered(sequences: Column, bits: Column) -> Column:
+        # Sorted with their positions in the low bits, equal sequences are neighbours.
+        coded = F.sort_array(F.transform(sequences, lambda hashed, i: shift("left", hashed, bits) + i))
+        same = lambda a, b: F.coalesce(shift("right", a, bits) == shift("right", b, bits), F.lit(False))
+        found = _let(coded, lambda codes: F.filter(
+            codes, lambda code, i: same(code, F.get(codes, i + 1)) | same(code, F.get(codes, i - 1))))
+        starts = F.sort_array(F.transform(found, lambda code: code - shift("left", shift("right", code, bits), bits)))
+        return _let(starts, lambda starts: F.aggregate(
+            F.transform(starts, lambda start, i: F.least(F.lit(3), F.coalesce(F.get(starts, i + 1) - start, F.lit(3)))),
+            F.lit(0).cast("long"), lambda total, new: total + new))
+
+    def repeated(sequences: Column) -> Column:
+        # Most texts repeat nothing and are done after one look.
+        none = F.size(F.array_distinct(sequences)) == F.size(sequences)
+        return F.when(none, F.lit(0).cast("long")).otherwise(
+            _let(F.length(F.bin(F.size(sequences))), lambda bits: covered(sequences, bits)))
+
     hashes = F.transform(words, lambda word: F.xxhash64(word))
-    return F.when(count > window, _let(F.sort_array(_let(hashes, positions)), covered)).otherwise(F.lit(0).cast("long"))
+    sequences = _let(hashes, lambda hashes: F.transform(
+        F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0))),
+        lambda first, i: F.xxhash64(first, F.get(hashes, i + 1), F.get(hashes, i + 2))))
+    return _let(sequences, repeated)
 
 
 def _divergence(p: Column, q: Column | float) -> Column:
@@ -124,7 +135,7 @@ def apply_quality_rules(
     ones are replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.struct("*").alias("row"), whole.alias("text"), F.regexp_extract_all(whole, F.lit(WORD), 0).alias("words"))
+    rows = docs.select(F.struct("*").alias("row"), whole.alias("text"), _words(whole).alias("words"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     rows = rows.select(
         "row",
