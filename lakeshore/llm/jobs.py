@@ -5,8 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import mixing, repeated_spans, sharding, simhash, url_filter
-from lakeshore.llm.columns import word_count
+from lakeshore.llm import (
+    decontamination,
+    line_dedup,
+    mixing,
+    quality_rules,
+    repeated_spans,
+    sharding,
+    simhash,
+    url_filter,
+)
+from lakeshore.llm.columns import text_key, word_count
+from lakeshore.llm.quality_classifier import train_quality
+from lakeshore.llm.toxicity import train_toxicity
 from lakeshore.session import table_file
 
 
@@ -24,7 +35,7 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
-    keys = docs.select("doc_id", repeated_spans.text_key(F.col("text")).alias("text_key"))
+    keys = docs.select("doc_id", text_key(F.col("text")).alias("text_key"))
     return keys.join(texts, "text_key").drop("text_key")
 
 
@@ -66,3 +77,43 @@ def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the crawl's rules allow or block each page, and the rule that decides."""
     pages = spark.read.parquet(table_file(data_dir, "pages")).select("page_id", "url")
     return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def _scored(spark: SparkSession, data_dir: str, train, parts: int, held_out: int) -> DataFrame:
+    """Scores all documents with a model that never saw the labels of one part of them."""
+    docs = _documents(spark, data_dir)
+    is_held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == held_out
+    labels = spark.read.parquet(table_file(data_dir, "labels")).where(~is_held_out)
+    score = train(docs, labels).column(F.col("text"))
+    return docs.select("doc_id", is_held_out.alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic; a quarter of the labels is kept back for judging the model."""
+    return _scored(spark, data_dir, train_toxicity, 4, 2)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality; a fifth of the labels is kept back for judging the model."""
+    return _scored(spark, data_dir, train_quality, 5, 0)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, distances from ordinary prose, and whether the quality rules keep each document."""
+    judged = quality_rules.apply_quality_rules(_documents(spark, data_dir).select("doc_id", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                         "kept", "character_distance", "word_distance")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that contain a benchmark question, with the question and how well it matches."""
+    docs = _documents(spark, data_dir)
+    found = decontamination.contaminated_texts(docs, spark.read.parquet(table_file(data_dir, "benchmark")))
+    return docs.select("doc_id", text_key(F.col("text")).alias("text_key")).join(found, "text_key").select(
+        "doc_id", "item_id", "share", "agreement")
+
+
+def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that repeats an earlier one, with at most one character changed, and that earlier line."""
+    return line_dedup.repeated_lines(_documents(spark, data_dir))

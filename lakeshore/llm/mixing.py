@@ -42,18 +42,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], max_epochs: int) ->
         left * F.col("weight") / sharing).alias("target"))
 
 
-def mix_sources(
+def _planned(
     docs: DataFrame, size: Column, source: str = "source", key: Sequence[str] = ("doc_id", "text"),
     weights: Sequence[int] = (1, 2, 3), max_epochs: int = 3, seed: int = 17,
 ) -> DataFrame:
-    """Adds ``repetitions``, how often the mix takes a row, with ``size``, ``source_size`` and ``target``.
-
-    ``size`` is what targets count, such as words. A source's taken size misses
-    its target by half a document at most. Rows are drawn by a hash of ``key``, so
-    reruns agree; rows equal in all of ``key`` are drawn together. NULL is a source
-    of its own. A source without size has target 0. Columns of ``docs`` named like
-    the new ones are replaced.
-    """
+    """Each row as a struct ``row``, with its size, its source's size and target, and its ``repetitions``."""
     drawn = F.xxhash64(F.lit(seed), *key)
     rows = docs.select(F.col(source).alias("source"), size.cast("long").alias("size"), drawn.alias("drawn"),
                        F.pmod(drawn, F.lit(CELLS)).alias("cell"), F.struct("*").alias("row"))
@@ -84,5 +77,24 @@ def mix_sources(
     once_more = (F.col("cell") < F.col("last_cell")) | (
         (F.col("cell") == F.col("last_cell")) & F.coalesce(F.col("drawn") <= F.col("limit"), F.lit(False)))
     mixed = rows.alias("r").join(plan.alias("p"), F.col("r.source").eqNullSafe(F.col("p.source")))
-    return with_results(mixed, "row", size=F.col("size"), source_size=F.col("source_size"), target=F.col("target"),
-                        repetitions=(F.col("whole") + once_more.cast("int")).cast("int"))
+    return mixed.select("row", "size", "source_size", "target",
+                        (F.col("whole") + once_more.cast("int")).cast("int").alias("repetitions"))
+
+
+def mix_sources(docs: DataFrame, size: Column, **options) -> DataFrame:
+    """Adds ``repetitions``, how often the mix takes a row, with ``size``, ``source_size`` and ``target``.
+
+    ``size`` is what targets count, such as words. ``options`` are ``source`` and
+    ``key`` (column names), ``weights``, ``max_epochs`` and ``seed``. A source's taken size misses
+    its target by half a document at most. Rows are drawn by a hash of ``key``, so
+    reruns agree; rows equal in all of ``key`` are drawn together. NULL is a source
+    of its own. A source without size has target 0. Columns of ``docs`` named like
+    the new ones are replaced.
+    """
+    planned = _planned(docs, size, **options)
+    return with_results(planned, "row", **{name: F.col(name) for name in ("size", "source_size", "target", "repetitions")})
+
+
+def mixed_rows(docs: DataFrame, size: Column, **options) -> DataFrame:
+    """The mix itself: every row as often as it is taken, with its columns unchanged. Takes what ``mix_sources`` takes."""
+    return _planned(docs, size, **options).select("row", F.explode(F.expr("array_repeat(0, repetitions)"))).select("row.*")

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.llm.columns import WORD, with_results
+from lakeshore.llm.columns import WORD, with_results, words
 
 SYMBOLS = r"[#*$%&|<>]"
 # Characters that are none of these are small letters, or letters without case.
@@ -48,14 +48,8 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _words(text: Column) -> Column:
-    """The words of a text, as an array."""
-    trimmed = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
-
-
-def _words_in_repeats(words: Column) -> Column:
-    """Number of words that stand in a three-word sequence found twice or more in ``words``."""
+def _words_in_repeats(found: Column) -> Column:
+    """Number of words that stand in a three-word sequence that occurs twice or more."""
     shift = lambda direction, value, bits: F.call_function(f"shift{direction}", value, bits)
 
     def covered(sequences: Column, bits: Column) -> Column:
@@ -75,7 +69,7 @@ def _words_in_repeats(words: Column) -> Column:
         return F.when(none, F.lit(0).cast("long")).otherwise(
             _let(F.length(F.bin(F.size(sequences))), lambda bits: covered(sequences, bits)))
 
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    hashes = F.transform(found, lambda word: F.xxhash64(word))
     sequences = _let(hashes, lambda hashes: F.transform(
         F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0))),
         lambda first, i: F.xxhash64(first, F.get(hashes, i + 1), F.get(hashes, i + 2))))
@@ -97,7 +91,7 @@ def character_distance(shares: Mapping[str, Column], reference: Mapping[str, flo
     return F.sqrt(F.greatest(total, F.lit(0.0)))
 
 
-def word_distance(words: Column, references: Mapping[str, Mapping[str, float]]) -> Column:
+def word_distance(text_words: Column, references: Mapping[str, Mapping[str, float]]) -> Column:
     """Jensen-Shannon distance of the common words' shares from the nearest language's reference."""
     known = sorted({word for reference in references.values() for word in reference})
     listed = F.array(*map(F.lit, known))
@@ -107,55 +101,78 @@ def word_distance(words: Column, references: Mapping[str, Mapping[str, float]])
     def nearest(found: Column) -> Column:
         share = lambda word: F.struct(
             F.array_position(listed, word).cast("int").alias("at"),
-            (F.size(F.filter(found, lambda other: other == word)) / F.size(words)).alias("share"))
+            (F.size(F.filter(found, lambda other: other == word)) / F.size(text_words)).alias("share"))
 
         def distance(shares: Column, table: Column, common: float) -> Column:
             # Words of the reference that the text lacks add half their share each.
             of_found = F.aggregate(shares, F.lit(common / 2), lambda total, x: total + _divergence(
                 x["share"], F.get(table, x["at"] - 1)) - F.get(table, x["at"] - 1) / 2)
-            return of_found + _divergence(1 - F.size(found) / F.size(words), 1 - common)
+            return of_found + _divergence(1 - F.size(found) / F.size(text_words), 1 - common)
 
         return _let(F.transform(F.array_distinct(found), share), lambda shares: F.least(*[
             distance(shares, tables[name], sum(reference.values()) / 100) for name, reference in references.items()]))
 
-    return F.sqrt(F.greatest(_let(F.filter(words, lambda word: word.isin(known)), nearest), F.lit(0.0)))
+    return F.sqrt(F.greatest(_let(F.filter(text_words, lambda word: word.isin(known)), nearest), F.lit(0.0)))
 
 
-def apply_quality_rules(
-    docs: DataFrame, text: str = "text", min_words: int = 50, max_repeated_percent: int = 50,
+def _judged(
+    docs: DataFrame, text: str, min_words: int = 50, max_repeated_percent: int = 50,
     max_character_distance: float = 0.2, max_word_distance: float = 0.45, compared_from_words: int = 50,
 ) -> DataFrame:
+    """Each row as a struct ``row``, and what the rules found as a struct ``found``."""
+    def measured(found: Column) -> Column:
+        chars, n_words = F.greatest(F.char_length("text"), F.lit(1)), F.size(found)
+        word_chars = F.char_length(F.array_join(found, ""))
+        lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
+        return F.struct(
+            n_words.cast("long").alias("n_words"), word_chars.cast("long").alias("word_chars"),
+            _let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+            _words_in_repeats(found).alias("n_repeat_words"),
+            ((chars - word_chars) / chars).alias("space"), chars.alias("chars"),
+            *[F.regexp_count("text", F.lit(pattern)).cast("long").alias(name) for name, pattern in CHARACTER_CLASSES.items()],
+            F.when(n_words >= compared_from_words, word_distance(found, WORD_REFERENCES)).alias("word_distance"))
+
+    def compared(counts: Column) -> Column:
+        shares = {name: counts[name] / counts["chars"] for name in CHARACTER_CLASSES} | {"space": counts["space"]}
+        distances = [character_distance(shares, reference) for reference in CHARACTER_REFERENCES.values()]
+        return F.struct(counts.alias("counts"), F.when(
+            counts["n_words"] >= compared_from_words, F.least(*distances)).alias("character_distance"))
+
+    def judged(measures: Column) -> Column:
+        counts, characters = measures["counts"], measures["character_distance"]
+        failed = (counts["n_words"] < min_words) | (
+            100 * counts["n_repeat_words"] > max_repeated_percent * counts["n_words"])
+        near = F.coalesce(characters <= max_character_distance, F.lit(True)) & F.coalesce(
+            counts["word_distance"] <= max_word_distance, F.lit(True))
+        return F.struct(counts.alias("counts"), characters.alias("character_distance"), failed.alias("base_failed"),
+                        (~failed & near).alias("kept"))
+
+    # One expression makes the whole verdict, so that a filter on it does not repeat the work.
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    found = _let(words(F.col("text")), lambda found: _let(_let(measured(found), compared), judged))
+    return rows.select("row", found.alias("found"))
+
+
+def apply_quality_rules(docs: DataFrame, text: str = "text", **limits: float) -> DataFrame:
     """Adds the counts, distances and verdict (``kept``) of the quality rules to every row.
 
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word
-    that equal an earlier one) and ``n_repeat_words`` are counts;  ``base_failed``
-    tells whether the text has fewer than ``min_words`` words or more than
-    ``max_repeated_percent`` of them in repeated three-word sequences. NULL and
-    empty texts have no words and fail. Columns of ``docs`` named like the new
+    that equal an earlier one) and ``n_repeat_words`` are counts; ``base_failed``
+    tells whether the text has fewer than ``min_words`` words (50) or more than
+    ``max_repeated_percent`` (50) of them in repeated three-word sequences. A text
+    of at least ``compared_from_words`` (50) also has to be within
+    ``max_character_distance`` (0.2) and ``max_word_distance`` (0.45). NULL and empty texts have no words and fail. Columns of ``docs`` named like the new
     ones are replaced.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.struct("*").alias("row"), whole.alias("text"), _words(whole).alias("words"))
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    rows = rows.select(
-        "row",
-        F.size("words").cast("long").alias("n_words"),
-        F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        F.char_length("text").alias("chars"),
-        _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"),
-        _words_in_repeats(F.col("words")).alias("n_repeat_words"),
-        F.struct(*[F.regexp_count("text", F.lit(pattern)).cast("long").alias(name)
-                   for name, pattern in CHARACTER_CLASSES.items()]).alias("classes"),
-        F.when(F.size("words") >= compared_from_words, word_distance(F.col("words"), WORD_REFERENCES)).alias("word_distance"),
-    )
-    shares = {name: F.col("classes")[name] / F.col("chars") for name in CHARACTER_CLASSES}
-    shares["space"] = (F.col("chars") - F.col("word_chars")) / F.col("chars")
-    characters = F.least(*[character_distance(shares, reference) for reference in CHARACTER_REFERENCES.values()])
-    rows = rows.withColumn("character_distance", F.when(F.col("n_words") >= compared_from_words, characters))
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
-    near = F.coalesce(F.col("character_distance") <= max_character_distance, F.lit(True)) & F.coalesce(
-        F.col("word_distance") <= max_word_distance, F.lit(True))
+    rows = _judged(docs, text, **limits)
+    counts = {name: F.col(f"found.counts.{name}") for name in ("n_words", "word_chars")}
     return with_results(
-        rows, "row", n_words=F.col("n_words"), word_chars=F.col("word_chars"), n_symbols=F.col("classes.symbol"),
-        n_dup_lines=F.col("n_dup_lines"), n_repeat_words=F.col("n_repeat_words"), base_failed=failed, kept=~failed & near,
-        character_distance=F.col("character_distance"), word_distance=F.col("word_distance"))
+        rows, "row", **counts, n_symbols=F.col("found.counts.symbol"), n_dup_lines=F.col("found.counts.n_dup_lines"),
+        n_repeat_words=F.col("found.counts.n_repeat_words"), base_failed=F.col("found.base_failed"),
+        kept=F.col("found.kept"), character_distance=F.col("found.character_distance"),
+        word_distance=F.col("found.counts.word_distance"))
+
+
+def passing_documents(docs: DataFrame, text: str = "text", **limits: float) -> DataFrame:
+    """The rows that the quality rules keep, with their columns unchanged."""
+    return _judged(docs, text, **limits).where("found.kept").select("row.*")

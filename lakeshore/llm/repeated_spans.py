@@ -24,10 +24,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.llm.bwt import repeated_starts
+from lakeshore.llm.columns import text_key
 from lakeshore.llm.staging import staged
 
 ANCHOR_BYTES = 32
@@ -35,11 +36,6 @@ BLOCK_BYTES = 1 << 17  # windows hashed at a time, so that the arrays stay in th
 SEARCH_BYTES = 1 << 20  # text searched at a time
 
 
-def text_key(text: Column) -> Column:
-    """16 bytes that tell texts apart; NULL counts as empty."""
-    return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
-
-
 def window_anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The anchor of each ``length``-byte window of ``data`` (uint8), and whether a run begins there.
 

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.llm.columns import text_key
 from lakeshore.llm.components import connected_components
 from lakeshore.llm.staging import staged
 
@@ -93,6 +94,19 @@ def close_fingerprints(prints: DataFrame, column: str, max_bits: int) -> DataFra
                   ).select(F.col("a.print").alias("a"), F.col("b.print").alias("b"))
 
 
+def _grouped(docs: DataFrame, doc_id: str, text: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """The rows' ids, text keys and fingerprints, with ``root`` (a fingerprint) and ``component_id`` of their group."""
+    prints = staged(docs.select(
+        F.col(doc_id).alias("doc_id"), text_key(F.col(text)).alias("text_key"),
+        fingerprint(F.col(text), shingle_words).alias("fingerprint")), "fingerprints")
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    groups = connected_components(close_fingerprints(prints, "fingerprint", max_bits), "a", "b")
+    rooted = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root"))
+    roots = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return prints.join(rooted.join(roots, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+
+
 def near_duplicate_groups(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 4, max_bits: int = 4,
 ) -> DataFrame:
@@ -103,12 +117,20 @@ def near_duplicate_groups(
     words have fingerprint zero and are linked like any other. Rows whose id is
     NULL are grouped too; a group of only such rows has a NULL ``component_id``.
     """
-    prints = staged(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), shingle_words)
-                                .alias("fingerprint")), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(close_fingerprints(prints, "fingerprint", max_bits), "a", "b")
-    rooted = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root"))
-    roots = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(rooted.join(roots, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id")
+    return _grouped(docs, doc_id, text, shingle_words, max_bits).select("doc_id", "fingerprint", "component_id")
+
+
+def one_per_group(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 4, max_bits: int = 4,
+) -> DataFrame:
+    """One row of each near-duplicate group, that with the smallest id, with its columns unchanged.
+
+    Rows without an id stay only if no other row of their group has one. Of rows
+    that repeat both id and text, one stays.
+    """
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    stay = _grouped(docs, doc_id, text, shingle_words, max_bits).groupBy("root").agg(F.min(order).alias("stay"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), text_key(F.col(text)).alias("text_key"), F.struct("*").alias("row"))
+    stay = stay.select(F.col("stay.doc_id").alias("stay_id"), F.col("stay.text_key").alias("stay_key"))
+    return rows.join(stay, F.col("doc_id").eqNullSafe(F.col("stay_id")) & (F.col("text_key") == F.col("stay_key")), "left_semi"
+                     ).groupBy("doc_id", "text_key").agg(F.first("row").alias("row")).select("row.*")
