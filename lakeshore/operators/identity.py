@@ -60,13 +60,13 @@ def insert_with_identity(spark: SparkSession, table: str, df: DataFrame, columns
     offset_table = spark.createDataFrame(list(offsets.items()), "_part int, _offset bigint")
     positioned = positioned.join(F.broadcast(offset_table), "_part")
     offset_col = F.col("_offset")
+    # Reserved before anything is written: a failed insert leaves a gap, never a key issued twice.
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{HIGH_KEY_PROPERTY}' = '{high + step * running}')")
     target = spark.table(table).schema
     key_type = target[key].dataType
     keyed = positioned.withColumn(
         key, (F.lit(high) + F.lit(step) * (offset_col + F.col("_pos") + F.lit(1))).cast(key_type)
     )
-    new_high = high + step * running
     keyed.select(
         *[(F.col(f.name) if f.name in keyed.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in target.fields]
     ).write.insertInto(table)
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{HIGH_KEY_PROPERTY}' = '{new_high}')")

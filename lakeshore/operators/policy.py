@@ -20,10 +20,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def default_constant(data_type: str) -> object:
+    """What a masked value of this type shows: XXXX, 0, false, or the start of 1900."""
+    if data_type.startswith(("string", "char", "varchar")):
+        return "XXXX"
+    if data_type == "boolean":
+        return False
+    if data_type == "binary":
+        return bytearray(1)
+    return "1900-01-01" if data_type.startswith(("date", "timestamp")) else 0
+
+
 @dataclass(frozen=True)
 class Mask:
-    """Replaces a column's values: ``kind`` is 'default' (a constant) or 'random'
-    (a whole number from ``low`` to ``high``). NULL stays NULL.
+    """Replaces a column's values: ``kind`` is 'default' (``constant``, or if that
+    is None the one for the column's type) or 'random' (a whole number from
+    ``low`` to ``high``). NULL stays NULL.
 
     With ``key`` set, a random mask is a keyed hash of the value instead of a
     fresh draw, so the same key shows the same masked values (for checks).
@@ -37,7 +49,8 @@ class Mask:
 
     def apply(self, c: Column, data_type: str) -> Column:
         if self.kind == "default":
-            value = F.lit(self.constant).cast(data_type)
+            constant = default_constant(data_type) if self.constant is None else self.constant
+            value = F.lit(constant).cast(data_type)
         elif self.kind == "random" and self.key is not None:
             value = (F.pmod(F.xxhash64(c, F.lit(self.key)), F.lit(self.high - self.low + 1)) + F.lit(self.low)).cast(data_type)
         elif self.kind == "random":
@@ -152,7 +165,7 @@ def read_as_each(
     tags = [F.when(policy.row_predicate(k), F.lit(k.lower())) for k in keys]
     tagged = df.withColumn("_viewer", F.explode(F.filter(F.array(*tags), lambda x: x.isNotNull())))
     readers = principals.select(F.col(user_name), F.lower(F.col(user_name)).alias("_viewer"))
-    joined = tagged.join(_small(readers), "_viewer")
+    joined = tagged.join(readers, "_viewer")
     out = [F.col(user_name)]
     for c in cols:
         expr = None
@@ -189,14 +202,4 @@ def count_visible_by(
         .agg(F.count(F.lit(1)).alias(count_name))
     )
     readers = principals.select(F.col(user_name), F.lower(F.col(user_name)).alias("_viewer"))
-    return counts.join(_small(readers), "_viewer").select(user_name, key, count_name)
-
-
-# Principals are the users of one database: a small dimension table. Above
-# this many rows they are joined by shuffle instead of broadcast.
-PRINCIPALS_BROADCAST_LIMIT = 100_000
-
-
-def _small(principals: DataFrame) -> DataFrame:
-    n = principals.limit(PRINCIPALS_BROADCAST_LIMIT + 1).count()
-    return F.broadcast(principals) if n <= PRINCIPALS_BROADCAST_LIMIT else principals
+    return counts.join(readers, "_viewer").select(user_name, key, count_name)

@@ -159,6 +159,10 @@ def copy_into(spark: SparkSession, table: str, path: str, specs: Sequence[Column
     row must fit it; otherwise nothing is appended. The append is one write
     job, committed as a whole.
     """
+    _fitting_rows(spark, table, path, specs, fmt).write.insertInto(table)
+
+
+def _fitting_rows(spark: SparkSession, table: str, path: str, specs: Sequence[ColumnSpec], fmt: str) -> DataFrame:
     staged = spark.read.format(fmt).load(path)
     target = schema_of(specs)
     problem = _fits_by_position(staged.schema, target)
@@ -169,14 +173,18 @@ def copy_into(spark: SparkSession, table: str, path: str, specs: Sequence[Column
     bad = rejected.select("reject_column").limit(1).collect()
     if bad:
         raise ValueError(f"cannot copy {path} into {table}: a row does not fit column {bad[0][0]}")
-    accepted.write.insertInto(table)
+    return accepted
 
 
 def truncate_reload(spark: SparkSession, table: str, path: str, specs: Sequence[ColumnSpec], fmt: str = "parquet"
                     ) -> None:
-    """Empties a table, keeping its definition and location, then appends the files once."""
+    """Empties a table, keeping its definition and location, then appends the files once.
+
+    Files that do not fit leave the table as it was.
+    """
+    rows = _fitting_rows(spark, table, path, specs, fmt)
     spark.sql(f"TRUNCATE TABLE {table}")
-    copy_into(spark, table, path, specs, fmt)
+    rows.write.insertInto(table)
 
 
 def staged_append(spark: SparkSession, df: DataFrame, table: str, staging_dir: str) -> None:

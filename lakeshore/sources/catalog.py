@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+
+logger = logging.getLogger(__name__)
 
 # A page and its nested records.
 PAGE_DDL = (
@@ -14,6 +19,10 @@ PAGE_DDL = (
 )
 
 
+# What a page says of the listing it belongs to, and its records.
+LISTING_COLUMNS = ("count", "next", "previous", "results")
+
+
 def page_schema() -> StructType:
     return StructType.fromDDL(PAGE_DDL)
 
@@ -27,6 +36,29 @@ def read_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).schema(page_schema()).load(path)
 
 
+def _completed(declared: DataType, inferred: DataType | None) -> DataType:
+    """The inferred type, with fields that no document fills taken from the declared one."""
+    if isinstance(declared, ArrayType):
+        element = inferred.elementType if isinstance(inferred, ArrayType) else None
+        return ArrayType(_completed(declared.elementType, element))
+    if isinstance(declared, StructType):
+        found = {f.name: f.dataType for f in inferred.fields} if isinstance(inferred, StructType) else {}
+        return StructType([StructField(f.name, _completed(f.dataType, found.get(f.name))) for f in declared.fields])
+    return inferred if inferred is not None else declared
+
+
+def read_pages_inferred(spark: SparkSession, path: str, columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
+    """Reads JSON pages whose schema nobody declared, one document per line.
+
+    Names, nesting and types are inferred from all documents and logged. A field
+    that no document fills is read as NULL in the type it has in ``PAGE_DDL``.
+    """
+    inferred = spark.read.json(path).schema
+    logger.info("inferred page schema: %s", inferred.simpleString())
+    wanted = StructType([f for f in page_schema().fields if f.name in columns])
+    return spark.read.schema(_completed(wanted, inferred)).json(path)
+
+
 def preview_pages(pages: DataFrame, n: int = 10) -> DataFrame:
     """Up to ``n`` whole pages, reading only as much input as needed."""
     return pages.limit(n)

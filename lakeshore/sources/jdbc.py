@@ -13,9 +13,9 @@ def jdbc_read(spark: SparkSession, url: str, table: str | None = None, query: st
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
     if query is not None:
-        reader = reader.option("query", query)
-    else:
-        reader = reader.option("dbtable", table)
+        # Spark does not split what is given as a query; a subquery in place of the table it does.
+        table = f"({query}) source"
+    reader = reader.option("dbtable", table)
     if partition_column is not None:
         reader = (
             reader.option("partitionColumn", partition_column)
