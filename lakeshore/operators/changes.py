@@ -86,8 +86,9 @@ def apply_summary(
     survives = F.col("_deleted").isNull() | ~F.col("_deleted")
     changed = current.join(summary, current[key] == summary[change_key], "inner").where(survives)
     changed = changed.select(*[updated.get(c, F.col(c)).alias(c) for c in current.columns])
-    stored_changed = current.select(key).join(keys, key, "left_semi")
-    new = summary.join(stored_changed, summary[change_key] == stored_changed[key], "left_anti").where(
+    # A stored key that was deleted and inserted again is new.
+    surviving = current.select(key).join(summary.where(survives).select(F.col(change_key).alias(key)), key, "left_semi")
+    new = summary.join(surviving, summary[change_key] == surviving[key], "left_anti").where(
         F.coalesce(F.col("_created"), F.lit(False)))
     new = new.select(*[created[c].alias(c) for c in current.columns])
     return unchanged.unionByName(changed).unionByName(new).select(*current.columns)

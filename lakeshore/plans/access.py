@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions import MATCH_CASE_RULES
 from lakeshore.operators import policy as pol
 from lakeshore.plans.warehouse import build_warehouse
 from lakeshore.session import new_table_name, table_file
@@ -94,19 +93,14 @@ def read_after_policy_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 def access_predicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row-access table function evaluated for every principal and item type.
 
-    Item types are classification labels, a closed list of at most
-    ``len(MATCH_CASE_RULES) + 1`` values, so the distinct types present are
-    collected and expanded onto each principal with ``explode``; the table
-    function is then applied with ``LATERAL``.
+    The distinct item types (classification labels) are one array, made by a
+    scalar subquery and expanded onto each principal; the table function is then
+    applied with ``LATERAL``.
     """
     name = new_table_name("access_predicate")
     spark.sql(ACCESS_PREDICATE_FUNCTION.format(name=name))
-    limit = len(MATCH_CASE_RULES) + 1
-    types = [r[0] for r in warehouse_items(spark, data_dir).select("MinifigType").distinct().limit(limit + 1).collect()]
-    if len(types) > limit:
-        raise ValueError("item types are not a closed list of classification labels")
-    pairs = principals(spark, data_dir).select(
-        "user_name", F.explode(F.array(*[F.lit(t) for t in types]).cast("array<string>")).alias("MinifigType"))
+    types = warehouse_items(spark, data_dir).agg(F.collect_set("MinifigType"))
+    pairs = principals(spark, data_dir).select("user_name", F.explode(types.scalar()).alias("MinifigType"))
     view = new_table_name("principal_types")
     pairs.createOrReplaceTempView(view)
     return spark.sql(

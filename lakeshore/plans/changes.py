@@ -135,18 +135,28 @@ INITIAL_SNAPSHOT_CUTOFF = "2026-02-15T00:00:00Z"
 _STORED = [*CURATED_COLUMNS, "fetched_at"]
 
 
+def unmerged_pages(spark: SparkSession, all_pages: DataFrame, progress: str) -> DataFrame:
+    """The pages fetched at or after the latest merged time whose ids are not in ``progress``."""
+    if not storage.exists(spark, progress):
+        return all_pages
+    merged = spark.read.parquet(progress)
+    latest = merged.agg(F.max("fetched_at")).first()[0]
+    if latest is None:
+        return all_pages.join(merged, "page_id", "left_anti")
+    at_latest = merged.where(F.col("fetched_at") == F.lit(latest)).select("page_id")
+    return all_pages.where(F.col("fetched_at") >= F.lit(latest)).join(at_latest, "page_id", "left_anti")
+
+
 def merge_new_pages(spark: SparkSession, all_pages: DataFrame, table: str, progress: str) -> int:
     """Merges the pages not merged before into the stored current items.
 
-    ``progress`` holds the ids of merged pages; a page is merged once. The
+    ``progress`` holds the ids and fetch times of merged pages; a page is merged
+    once. Pages are downloaded in the order of ``fetched_at``, so only those from
+    the latest merged time on are read. The
     stored table keeps each row's page time so later merges prefer exactly
     the version a full rebuild would. Returns the number of pages merged.
     """
-    merged_ids = (
-        spark.read.parquet(progress) if storage.exists(spark, progress)
-        else spark.createDataFrame([], "page_id bigint")
-    )
-    new_pages = all_pages.join(merged_ids, "page_id", "left_anti")
+    new_pages = unmerged_pages(spark, all_pages, progress)
     count = new_pages.count()
     if count == 0:
         return 0
@@ -162,7 +172,7 @@ def merge_new_pages(spark: SparkSession, all_pages: DataFrame, table: str, progr
     rivals = stored.join(keys, "SetNumber", "left_semi").select(*_STORED).unionByName(fresh)
     winners = dedup.latest_per_key(rivals, "SetNumber", curate.version_order(), _STORED)
     tables.replace_rows(spark, table, unchanged.unionByName(winners).select(*_STORED))
-    spark.read.parquet(staged).select("page_id").write.mode("append").parquet(progress)
+    spark.read.parquet(staged).select("page_id", "fetched_at").write.mode("append").parquet(progress)
     return count
 
 
@@ -176,7 +186,7 @@ def merge_snapshot_into_current(spark: SparkSession, data_dir: str) -> DataFrame
     start = dedup.latest_per_key(curate.curate_items(initial, keep=["fetched_at"]), "SetNumber", curate.version_order(), _STORED)
     tables.save_external_table(start, table, f"{run}/current_items")
     progress = f"{run}/merged_pages"
-    initial.select("page_id").write.parquet(progress)
+    initial.select("page_id", "fetched_at").write.parquet(progress)
     merge_new_pages(spark, all_pages, table, progress)
     merge_new_pages(spark, all_pages, table, progress)
     return spark.table(table).select(*CURATED_COLUMNS)

@@ -23,6 +23,7 @@ from __future__ import annotations
 import csv
 import io
 import json
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -33,6 +34,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    NumericType,
     StringType,
     StructField,
     StructType,
@@ -95,9 +97,10 @@ def split_records(files: DataFrame) -> DataFrame:
     """
 
     def split(batches):
+        csv.field_size_limit(sys.maxsize)  # fields may be as long as their file
         for pdf in batches:
-            out_path, out_time, out_no, out_header, out_fields = [], [], [], [], []
             for path, landed, content in zip(pdf["file_path"], pdf["landed_at"], pdf["content"]):
+                out_path, out_time, out_no, out_header, out_fields = [], [], [], [], []
                 text = content[1:] if content.startswith("\ufeff") else content
                 header = None
                 number = 0
@@ -113,18 +116,24 @@ def split_records(files: DataFrame) -> DataFrame:
                     out_no.append(number)
                     out_header.append(header)
                     out_fields.append(record)
-            yield pd.DataFrame({"file_path": out_path, "landed_at": out_time, "record_no": out_no,
-                                "header": out_header, "fields": out_fields})
+                yield pd.DataFrame({"file_path": out_path, "landed_at": out_time, "record_no": out_no,
+                                    "header": out_header, "fields": out_fields})
 
     return files.select("file_path", "landed_at", "content").mapInPandas(split, RECORDS_DDL)
 
 
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
 def _typed(raw: Column, data_type) -> Column:
     name = data_type.simpleString()
     if name == "string":
         return raw
     if name == "timestamp":
         return parse_iso_instant(raw)
+    if isinstance(data_type, NumericType):
+        # Spark's cast also takes suffixes such as the d in 12.5d.
+        return F.when(raw.rlike(NUMBER_PATTERN), raw.try_cast(data_type))
     return raw.try_cast(data_type)
 
 
@@ -213,12 +222,12 @@ def store_schema(spark: SparkSession, location: str, schema: StructType) -> None
 
 
 def _new_columns(schema: StructType, headers: Sequence[Sequence[str]]) -> list[str]:
-    known = {f.name for f in schema.fields}
     folded = {f.name.lower() for f in schema.fields}
     found = []
     for header in headers:
         for name in header:
-            if name not in known and name.lower() not in folded and name not in found:
+            if name.lower() not in folded:
+                folded.add(name.lower())
                 found.append(name)
     return found
 

@@ -114,7 +114,8 @@ def _write_batch(outputs: Sequence[BatchOutput]):
         pending = [o for o in outputs if not storage.exists(spark, o.commit_path(batch_id))]
         if not pending:
             return
-        batch.persist()
+        if len(pending) > 1:  # a single output reads its input once anyway
+            batch.persist()
         try:
             for out in pending:
                 out.derive(batch).write.mode("overwrite").parquet(out.batch_path(batch_id))

@@ -30,11 +30,21 @@ PARTIAL_DDL = "EpisodeId bigint, WindowEndTime timestamp, n bigint, scored bigin
 
 
 
+# What one micro-batch takes from a backlog at most.
+MAX_BYTES_PER_TRIGGER = "64g"
+
+
 def read_score_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Score events as a stream from Parquet files at ``path`` (a folder, or one file)."""
+    """Score events as a stream from Parquet files at ``path`` (a folder, or one file).
+
+    A backlog is taken in batches of ``max_files_per_trigger`` files, or else of
+    ``MAX_BYTES_PER_TRIGGER``.
+    """
     reader = spark.readStream.schema(SCORE_EVENT_DDL)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
     return reader.parquet(storage.stream_source_path(spark, path))
 
 
