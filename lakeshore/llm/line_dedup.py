@@ -7,7 +7,7 @@ looks up the earliest line that it meets, never all of them, and that line's edi
 distance is then verified.
 
 Variants are made only for lines that share their first or second half with a
-different line: of two lines one edit apart, one half is untouched.
+different line of about their length: of two lines one edit apart, one half is untouched.
 """
 
 from __future__ import annotations
@@ -24,13 +24,17 @@ def _place(doc_id: Column, line: Column) -> Column:
 
 
 def _half_keys(text: Column) -> Column:
-    """Hashes of the first and second half, cut as for this length and as for one character less."""
-    length = F.char_length(text)
-    cuts = [F.floor(length / 2).cast("int"), F.floor((length - 1) / 2).cast("int")]
-    first = [F.xxhash64(F.lit("first"), F.substring(text, F.lit(1), cut)) for cut in cuts]
-    second = [F.xxhash64(F.lit("second"), F.right(text, F.greatest(rest, F.lit(0))))
-              for rest in (length - cuts[0], length - 1 - cuts[1])]
-    return F.array_distinct(F.array(*first, *second))
+    """Hashes of the first and second half, with the length of the shorter line of a pair.
+
+    A line meets those of its own length and one character more as the shorter
+    one, and those of one character less as the longer one.
+    """
+    length, keys = F.char_length(text), []
+    for shorter in (length, length - 1):
+        cut = F.floor(shorter / 2).cast("int")
+        keys += [F.xxhash64(F.lit("first"), shorter, F.substring(text, F.lit(1), cut)),
+                 F.xxhash64(F.lit("second"), shorter, F.right(text, shorter - cut))]
+    return F.array(*keys)
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = 20) -> DataFrame:
