@@ -145,7 +145,7 @@ def without_repeated_spans(docs: DataFrame, text: str = "text", length: int = 20
     whole = F.coalesce(F.col(text), F.lit("")).alias("text")
     keyed = docs.select(text_key(F.col(text)).alias("text_key"), whole)
     runs = staged(keyed.mapInArrow(_anchor_runs(length), "anchor long, text_key binary, start int, windows int"),
-                  "anchor-runs")
+                  "anchor-runs", batch_rows=500)
     repeated = runs.groupBy("anchor").count().where("count > 1")
     by_text = (
         runs.join(repeated, "anchor", "left_semi")
