@@ -116,8 +116,9 @@ def split_records(files: DataFrame) -> DataFrame:
                     out_no.append(number)
                     out_header.append(header)
                     out_fields.append(record)
-                yield pd.DataFrame({"file_path": out_path, "landed_at": out_time, "record_no": out_no,
-                                    "header": out_header, "fields": out_fields})
+                if out_path:
+                    yield pd.DataFrame({"file_path": out_path, "landed_at": out_time, "record_no": out_no,
+                                        "header": out_header, "fields": out_fields})
 
     return files.select("file_path", "landed_at", "content").mapInPandas(split, RECORDS_DDL)
 

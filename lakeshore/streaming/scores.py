@@ -31,7 +31,7 @@ PARTIAL_DDL = "EpisodeId bigint, WindowEndTime timestamp, n bigint, scored bigin
 
 
 # What one micro-batch takes from a backlog at most.
-MAX_BYTES_PER_TRIGGER = "64g"
+MAX_BYTES_PER_TRIGGER = 64 << 30
 
 
 def read_score_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
