@@ -28,12 +28,12 @@ def _norm(v, digits: int):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if hasattr(v, "asDict"):  # a nested row, which DuckDB returns as a dict
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
     return v
 
 
