@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions import utc_wall_clock
-from lakeshore.operators import curate
+from lakeshore.operators import curate, resends
 from lakeshore.plans.catalog import pages
 from lakeshore.session import new_run_dir, new_table_name, table_file
 from lakeshore.streaming import ingest
@@ -109,3 +109,22 @@ def stock_by_item_type(counts: DataFrame, items: DataFrame) -> DataFrame:
 def stock_counts_by_item_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock-count quantities per item type from every landed file and the current items."""
     return stock_by_item_type(ingest_landed_files(spark, data_dir), curate.current_items(pages(spark, data_dir)))
+
+
+def resent_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files under a ``-resend.csv`` path that only repeat rows of an earlier file, with that file.
+
+    Late arrivals count too. A resent file with a new or corrected row is not listed.
+    """
+    files = spark.read.parquet(landed_files_path(data_dir)).unionByName(
+        spark.read.parquet(table_file(data_dir, "late_landed_files"))).select("file_path", "landed_at", "content")
+    run = new_run_dir(spark, "resent_files")
+    rows = ingest.bind_records(ingest.split_records(files), ingest.STOCK_COUNT_SCHEMA)
+    resends.counted_rows(rows, "source_file").write.parquet(f"{run}/rows")
+    counted = spark.read.parquet(f"{run}/rows")
+    resends.file_contents(counted).write.parquet(f"{run}/contents")
+    landed = files.select(F.col("file_path").alias("file"), "landed_at")
+    found = resends.repeated_files(landed, counted, spark.read.parquet(f"{run}/contents"),
+                                   landed.where(F.col("file").endswith("-resend.csv")))
+    return found.select(F.col("file").alias("file_path"), "landed_at", "row_count",
+                        F.col("original").alias("original_path"))

@@ -254,3 +254,49 @@ def test_first_run_infers_and_stores_the_schema(spark, tmp_path):
     got = {(r["id"], r["v"], r["_rescued_data"]) for r in spark.table("infer_check").collect()}
     assert got == {(1, 10, None), (2, None, '{"v":"oops"}'), (3, 30, None), (4, 40, '{"z":"new"}'), (5, None, None)}
     spark.sql("DROP TABLE infer_check")
+
+
+def _resent_by_brute_force(files):
+    """Compares every resent file with every earlier one, row by row."""
+    rows = {path: Counter() for path, _, _ in files}
+    for row, times in brute_force([(path, content) for path, _, content in files]).items():
+        *values, path = row
+        rows[path][tuple(values)] += times
+    found = set()
+    for path, landed, _ in files:
+        earlier = sorted((at, other) for other, at, _ in files if (at, other) < (landed, path))
+        original = next((other for _, other in earlier if rows[path] <= rows[other]), None)
+        if path.endswith("-resend.csv") and rows[path] and original:
+            found.add((path, landed, sum(rows[path].values()), original))
+    return found
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_resent_files_match_brute_force(spark, data_root, folder):
+    files = [tuple(r) for name in ("landed_files", "late_landed_files") for r in spark.read.parquet(
+        f"{data_root}/{folder}/{name}.parquet").select("file_path", "landed_at", "content").collect()]
+    found = [tuple(r) for r in landing.resent_landed_files(spark, f"{data_root}/{folder}").collect()]
+    assert len(found) == len(set(found))
+    assert set(found) == _resent_by_brute_force(files)
+    assert found
+
+
+def test_resent_files_with_repeats_ties_and_cuts(spark, tmp_path):
+    # Files made up for this test.
+    head, a, b = "count_id,set_num,store_code,quantity\n", "1,x-1,S,2\n", "2,,S,\n"
+    at = dt.datetime(2026, 3, 3)
+    files = [
+        ("a.csv", at, head + a + a + b),
+        ("b-resend.csv", at, head + b + a),  # cut short, in another order; as early as a.csv
+        ("c-resend.csv", at, head + a + a + a),  # one repeat more than any earlier file
+        ("d-resend.csv", at + dt.timedelta(1), "﻿" + head.replace("\n", "\r\n") + a.replace("\n", "\r\n")),
+        ("e-resend.csv", at + dt.timedelta(1), head),  # no rows
+        ("f-resend.CSV", at + dt.timedelta(1), head + a),
+        ("0-resend.csv", at - dt.timedelta(1), head + b + b),  # earlier than what it could repeat
+    ]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(files)], ingest.LANDED_FILE_DDL)
+    table.where("file_id < 4").write.parquet(f"{tmp_path}/landed_files.parquet")
+    table.where("file_id >= 4").write.parquet(f"{tmp_path}/late_landed_files.parquet")
+    found = {tuple(r) for r in landing.resent_landed_files(spark, str(tmp_path)).collect()}
+    assert found == {("b-resend.csv", at, 2, "a.csv"), ("d-resend.csv", at + dt.timedelta(1), 1, "a.csv")}
+    assert found == _resent_by_brute_force(files)
