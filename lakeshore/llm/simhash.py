@@ -83,7 +83,9 @@ def close_fingerprints(prints: DataFrame, column: str, max_bits: int) -> DataFra
     table = prints.select(F.col(column).alias("print")).distinct().select("print", F.explode(entries).alias("e"))
     table = table.select("print", "e.segment", "e.bit",
                          F.col("print").bitwiseAND(F.col("e.mask")).bitwiseXOR(F.col("e.flip")).alias("key"))
-    a, b = table.alias("a"), table.alias("b")
+    # The table is many times larger than what it is made from, which is all that Spark
+    # knows of its size: without the hint it might be broadcast.
+    a, b = table.alias("a"), table.hint("merge").alias("b")
     differing = F.col("a.print").bitwiseXOR(F.col("b.print"))
     # Each pair meets several times: of those, one is taken.
     once = ((F.col("b.bit") < F.col("a.bit")) | (F.col("a.bit") + F.col("b.bit") == -2)) & reduce(
