@@ -16,7 +16,7 @@ from lakeshore.llm.staging import staged
 
 UNITS = ("mm|cm|m|km|inch|inches|foot|feet|yards|mile|miles|g|kg|mg|pounds|ounces|l|ml|liters|litres|gallons|"
          "seconds|minutes|hours|days|weeks|months|years|dollars|euros|pounds|cents|degrees|percent")
-MAX_BROADCAST_WINDOWS = 2_000_000
+MAX_BROADCAST_WINDOWS = 200_000
 
 
 def marked_text(text: Column) -> Column:
