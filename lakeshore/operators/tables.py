@@ -11,14 +11,12 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeshore import storage
-
-
 
 def write_table_path(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Saves a result at a path; an existing target is an error (no mode given)."""
@@ -141,6 +139,32 @@ def table_layout(spark: SparkSession, table: str) -> Layout:
     )
 
 
+def _replace_definition(spark: SparkSession, table: str, location: str) -> None:
+    """Gives a partitioned table the files, and so the partitions, at ``location``.
+
+    The catalog lists each partition with its own path. So a second definition is
+    made first and then takes the table's name; if that fails, the old one gets it
+    back. A managed table's old version stays registered as ``<table>_replaced_...``,
+    since dropping it would delete its files.
+    """
+    name = lambda label: f"{table.rstrip('`')}_{label}_{uuid.uuid4().hex[:8]}{'`' if table.endswith('`') else ''}"
+    fresh, replaced = name("rewrite"), name("replaced")
+    external = spark.catalog.getTable(table).tableType == "EXTERNAL"
+    ddl = spark.sql(f"SHOW CREATE TABLE {table}").first()[0]
+    ddl = re.sub(r"^CREATE TABLE .*? \(", lambda _: f"CREATE TABLE {fresh} (", ddl, count=1)
+    ddl = re.sub(r"\nLOCATION '[^']*'", "", ddl) + f"\nLOCATION '{location}'"
+    spark.sql(ddl)
+    spark.sql(f"ALTER TABLE {fresh} RECOVER PARTITIONS")
+    spark.sql(f"ALTER TABLE {table} RENAME TO {replaced}")
+    try:
+        spark.sql(f"ALTER TABLE {fresh} RENAME TO {table}")
+    except Exception:
+        spark.sql(f"ALTER TABLE {replaced} RENAME TO {table}")
+        raise
+    if external:
+        spark.sql(f"DROP TABLE {replaced}")
+
+
 def _swap_in(spark: SparkSession, table: str, new_rows: DataFrame, layout: Layout) -> None:
     """Writes ``new_rows`` to a sibling folder in the table's layout, then points the table at it.
 
@@ -166,14 +190,7 @@ def _swap_in(spark: SparkSession, table: str, new_rows: DataFrame, layout: Layou
     else:
         writer.save(staged)
     if layout.partition_by:
-        # The catalog lists a partitioned table's partitions with their own
-        # paths; the definition is re-created at the new location and its
-        # partitions recovered from the new files, so emptied ones disappear.
-        ddl = spark.sql(f"SHOW CREATE TABLE {table}").first()[0]
-        ddl = re.sub(r"LOCATION '[^']*'", lambda _: f"LOCATION '{staged}'", ddl)
-        spark.sql(f"DROP TABLE {table}")
-        spark.sql(ddl)
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        _replace_definition(spark, table, staged)
     else:
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{staged}'")
     spark.catalog.refreshTable(table)
@@ -184,61 +201,39 @@ def replace_rows(spark: SparkSession, table: str, new_rows: DataFrame) -> None:
     _swap_in(spark, table, new_rows, table_layout(spark, table))
 
 
-# Above this many touched partitions a partition-scoped rewrite falls back to a whole-table one.
-MAX_PARTITIONS_SWITCHED = 1000
-
+def _partition_spec(partition: Row) -> str:
+    text = lambda value: "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return ", ".join(f"`{name}` = {'null' if value is None else text(value)}" for name, value in partition.asDict().items())
 
-def _partition_literal(value: object) -> str:
-    if isinstance(value, (bool,)):
-        return "true" if value else "false"
-    if isinstance(value, (int, float)):
-        return str(value)
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-
-def _rewrite_partitions(spark: SparkSession, table: str, layout: Layout, condition: Column, transform) -> bool:
+def _rewrite_partitions(spark: SparkSession, table: str, layout: Layout, condition: Column, transform) -> None:
     """Rewrites only the partitions holding rows where ``condition`` is true.
 
     Each touched partition is switched to its new folder (or dropped when it
     ends up empty) on its own, so the cost follows the touched data; a
-    failure part-way leaves some partitions switched. Returns False, changing
-    nothing, when the table cannot be handled this way.
+    failure part-way leaves some partitions switched. What passes through the
+    driver is one row per touched partition, which the catalog lists there anyway.
     """
     current = spark.table(table)
-    parts = list(layout.partition_by)
-    # Integer partition values name their folders as written; other types fall back.
-    if any(current.schema[c].dataType.simpleString() not in ("tinyint", "smallint", "int", "bigint") for c in parts):
-        return False
-    touched = current.where(F.coalesce(condition, F.lit(False))).select(*parts).distinct().limit(
-        MAX_PARTITIONS_SWITCHED + 1).collect()
-    if len(touched) > MAX_PARTITIONS_SWITCHED or any(v is None for r in touched for v in r):
-        return False
+    # One text for all partition values: a filter on it prunes partitions, NULL ones too.
+    key = F.to_json(F.struct(*layout.partition_by))
+    values = F.struct(*[F.col(name).cast("string").alias(name) for name in layout.partition_by])
+    touched = dict(current.where(F.coalesce(condition, F.lit(False))).select(key, values).distinct().collect())
     if not touched:
-        return True
-    pick = None
-    for r in touched:
-        one = None
-        for c in parts:
-            eq = F.col(c) == F.lit(r[c])
-            one = eq if one is None else one & eq
-        pick = one if pick is None else pick | one
+        return
     location = table_location(spark, table)
     staged = f"{location.rstrip('/').rsplit('/', 1)[0]}/_rewrite-{uuid.uuid4().hex[:12]}"
-    transform(current.where(pick)).write.format(layout.fmt).mode("errorifexists").partitionBy(*parts).save(staged)
-    written = {}
-    if any("=" in n for n in storage.list_names(spark, staged)):
-        for r in spark.read.format(layout.fmt).load(staged).select(
-                *parts, F.col("_metadata.file_path").alias("_f")).distinct().collect():
-            written[tuple(r[c] for c in parts)] = r["_f"].rsplit("/", 1)[0]
-    for r in touched:
-        key = tuple(r[c] for c in parts)
-        spec = ", ".join(f"`{c}` = {_partition_literal(v)}" for c, v in zip(parts, key))
-        if key in written:
-            spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{written[key]}'")
+    transform(current.where(key.isin(list(touched)))).write.format(layout.fmt).mode("errorifexists").partitionBy(
+        *layout.partition_by).save(staged)
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]+$", 1)
+    written = dict(spark.read.schema(current.schema).format(layout.fmt).load(staged).select(key, folder).distinct().collect())
+    for partition, row in touched.items():
+        if partition in written:
+            path = unquote(written[partition]).replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {table} PARTITION ({_partition_spec(row)}) SET LOCATION '{path}'")
         else:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({_partition_spec(row)})")
     spark.catalog.refreshTable(table)
-    return True
 
 
 def update_where(spark: SparkSession, table: str, assignments: Mapping[str, Column], condition: Column,
@@ -263,10 +258,10 @@ def update_where(spark: SparkSession, table: str, assignments: Mapping[str, Colu
         ])
 
     if (scope == "partitions" and layout.partition_by and not layout.buckets
-            and not set(assignments) & set(layout.partition_by)
-            and _rewrite_partitions(spark, table, layout, condition, transform)):
-        return
-    _swap_in(spark, table, transform(current), layout)
+            and not set(assignments) & set(layout.partition_by)):
+        _rewrite_partitions(spark, table, layout, condition, transform)
+    else:
+        _swap_in(spark, table, transform(current), layout)
 
 
 def delete_where(spark: SparkSession, table: str, condition: Column, scope: str = "table") -> None:
@@ -277,7 +272,7 @@ def delete_where(spark: SparkSession, table: str, condition: Column, scope: str
     """
     layout = table_layout(spark, table)
     keep = ~F.coalesce(condition, F.lit(False))
-    if (scope == "partitions" and layout.partition_by and not layout.buckets
-            and _rewrite_partitions(spark, table, layout, condition, lambda rows: rows.where(keep))):
-        return
-    _swap_in(spark, table, spark.table(table).where(keep), layout)
+    if scope == "partitions" and layout.partition_by and not layout.buckets:
+        _rewrite_partitions(spark, table, layout, condition, lambda rows: rows.where(keep))
+    else:
+        _swap_in(spark, table, spark.table(table).where(keep), layout)

@@ -212,3 +212,17 @@ def test_partition_scoped_rewrite_touches_only_matching_partitions(spark, sf001,
     assert spark.table("scoped_check").where(cond).count() == 0
     assert all(locations()[k] == v for k, v in before.items() if k != key)
     spark.sql("DROP TABLE scoped_check")
+
+
+@pytest.mark.parametrize("scope", ["partitions", "table"])
+@pytest.mark.parametrize("external", [True, False])
+def test_rewrites_with_null_and_text_partitions(spark, tmp_path, scope, external):
+    name = f"odd_partitions_{scope}_{external}".lower()
+    rows = [(1, None, "a b/ü%"), (2, 3, "x'y\\"), (3, 3, None), (4, 5, "01"), (5, 5, "1"), (6, 3, None)]
+    writer = spark.createDataFrame(rows, "v int, p int, q string").write.partitionBy("p", "q")
+    (writer.option("path", str(tmp_path / "t")) if external else writer).saveAsTable(name)
+    tables.update_where(spark, name, {"v": F.col("v") + 10}, F.col("v").isin(1, 2, 3, 4), scope=scope)
+    tables.delete_where(spark, name, (F.col("v") == 12) | (F.col("v") == 6), scope=scope)
+    assert sorted(tuple(r) for r in spark.table(name).select("v", "p", "q").collect()) == [
+        (5, 5, "1"), (11, None, "a b/ü%"), (13, 3, None), (14, 5, "01")]
+    assert spark.sql(f"SHOW PARTITIONS {name}").count() == 4
