@@ -9,15 +9,17 @@ So all shards hold equal numbers of rows (at most one apart), and only the
 overflow leaves the place that plain consistent hashing gives it; a further
 shard moves little more than what it receives.
 
-The ring has a fixed number of cells. All planning is done on their row counts,
-a table whose size does not depend on the data.
+The ring has a fixed number of cells, and for many shards each is divided further,
+so that no shard loses all its points to others; the shard that brings a further
+division (above 128, 256, ... shards) moves more rows than others do. All planning is done on the cells'
+row counts, a table whose size does not depend on the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshore.llm.columns import with_results
@@ -26,14 +28,25 @@ CELLS = 1 << 14
 POINTS_PER_SHARD = 128
 
 
+def _divisions(shards: int) -> int:
+    """Into how many parts (a power of two) each cell is divided, for at least as many parts as points."""
+    return 1 << max(0, (shards * POINTS_PER_SHARD - 1) // CELLS).bit_length()
+
+
+def _cell(hashed: Column, divisions: int) -> Column:
+    """A hash's place on the ring. Division keeps the order of the cells, so most rows stay in place."""
+    within = F.pmod(F.shiftright(hashed, CELLS.bit_length() - 1), F.lit(divisions))
+    return F.pmod(hashed, F.lit(CELLS)) * divisions + within
+
+
 def _ring(docs: DataFrame, shards: int) -> DataFrame:
     """``cell``, and the virtual node (``point``) and ``owner`` that its rows fall to."""
-    spark = docs.sparkSession
+    spark, divisions = docs.sparkSession, _divisions(shards)
     points = spark.range(shards * POINTS_PER_SHARD, numPartitions=1).select(
         (F.col("id") % shards).cast("int").alias("owner"),
-        F.pmod(F.xxhash64(F.lit("point"), F.col("id") % shards, F.floor(F.col("id") / shards)), F.lit(CELLS)).alias("cell"),
+        _cell(F.xxhash64(F.lit("point"), F.col("id") % shards, F.floor(F.col("id") / shards)), divisions).alias("cell"),
     ).groupBy("cell").agg(F.min("owner").alias("owner"))
-    cells = spark.range(CELLS, numPartitions=1).select(F.col("id").alias("cell")).join(points, "cell", "left")
+    cells = spark.range(CELLS * divisions, numPartitions=1).select(F.col("id").alias("cell")).join(points, "cell", "left")
     ahead = Window.orderBy(F.desc("cell")).rowsBetween(Window.unboundedPreceding, 0)
     past_the_end = Window.partitionBy()
     own = F.when(F.col("owner").isNotNull(), F.struct(F.col("cell").alias("point"), "owner"))
@@ -103,7 +116,7 @@ def assign_shards(docs: DataFrame, shards: int, key: Sequence[str]) -> DataFrame
     ``shard`` or ``slot`` are replaced.
     """
     hashed = F.xxhash64(*key)
-    on_ring = docs.select(hashed.alias("hash"), F.pmod(hashed, F.lit(CELLS)).alias("cell"), F.struct("*").alias("row"))
+    on_ring = docs.select(hashed.alias("hash"), _cell(hashed, _divisions(shards)).alias("cell"), F.struct("*").alias("row"))
     counts = on_ring.groupBy("cell").agg(F.count("*").alias("rows"))
     ring = _ring(docs, shards).join(counts, "cell", "left").fillna(0, ["rows"])
     places = _places(ring.groupBy("point", "owner").agg(F.sum("rows").alias("load")), shards)
@@ -113,7 +126,7 @@ def assign_shards(docs: DataFrame, shards: int, key: Sequence[str]) -> DataFrame
         places, "point").select("cell", "earlier", "places")
     order = Window.partitionBy("cell").orderBy("hash", *[F.col("row")[name] for name in key])
     at = F.col("earlier") + F.col("rank") - 1
-    # At most CELLS rows, so the broadcast is bounded.
+    # At most one row for each part of the ring, so the broadcast is bounded.
     placed = on_ring.withColumn("rank", F.row_number().over(order)).join(F.broadcast(cells), "cell").withColumn(
         "place", F.filter("places", lambda place: (at >= place["low"]) & (at < place["high"]))[0])
     return with_results(placed, "row", shard=F.col("place.shard").cast("int"),

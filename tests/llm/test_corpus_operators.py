@@ -100,6 +100,14 @@ def test_shards_are_even_and_stable(spark, odd_docs):
     assert sharding.assign_shards(odd_docs.limit(0), 7, ["doc_id"]).count() == 0
 
 
+def test_many_shards_are_even(spark):
+    counts = sharding.assign_shards(spark.range(20_000), 1024, ["id"]).groupBy("shard").count().collect()
+    assert len(counts) == 1024 and {row["count"] for row in counts} == {19, 20}
+    # The ring is divided from 129 shards on, which moves more rows than usual, but leaves most in place.
+    before, after = (dict(sharding.assign_shards(spark.range(20_000), n, ["id"]).select("id", "shard").collect()) for n in (128, 129))
+    assert sum(before[i] != after[i] for i in before) / len(before) < 0.5
+
+
 def test_simhash_groups_equal_brute_force(spark, odd_docs):
     rows = odd_docs.select("doc_id", "text").collect()
     prints = simhash.fingerprints([row["text"] for row in rows], 4)
