@@ -136,7 +136,11 @@ _STORED = [*CURATED_COLUMNS, "fetched_at"]
 
 
 def unmerged_pages(spark: SparkSession, all_pages: DataFrame, progress: str) -> DataFrame:
-    """The pages fetched at or after the latest merged time whose ids are not in ``progress``."""
+    """The pages whose ids are not in ``progress``.
+
+    Most are fetched at or after the latest merged time. Older ones, delivered late,
+    are found by their ids alone, and records are read only from their time on.
+    """
     if not storage.exists(spark, progress):
         return all_pages
     merged = spark.read.parquet(progress)
@@ -144,15 +148,21 @@ def unmerged_pages(spark: SparkSession, all_pages: DataFrame, progress: str) ->
     if latest is None:
         return all_pages.join(merged, "page_id", "left_anti")
     at_latest = merged.where(F.col("fetched_at") == F.lit(latest)).select("page_id")
-    return all_pages.where(F.col("fetched_at") >= F.lit(latest)).join(at_latest, "page_id", "left_anti")
+    new = all_pages.where(F.col("fetched_at") >= F.lit(latest)).join(at_latest, "page_id", "left_anti")
+    earlier = F.coalesce(F.col("fetched_at") < F.lit(latest), F.lit(True))
+    late = all_pages.where(earlier).select("page_id", "fetched_at").join(merged.select("page_id"), "page_id", "left_anti")
+    count, first, last = late.agg(F.count("*"), F.min("fetched_at"), F.max("fetched_at")).first()
+    if count == 0:
+        return new
+    between = F.col("fetched_at").isNull() | F.col("fetched_at").between(F.lit(first), F.lit(last))
+    return new.unionByName(all_pages.where(earlier & between).join(merged.select("page_id"), "page_id", "left_anti"))
 
 
 def merge_new_pages(spark: SparkSession, all_pages: DataFrame, table: str, progress: str) -> int:
     """Merges the pages not merged before into the stored current items.
 
     ``progress`` holds the ids and fetch times of merged pages; a page is merged
-    once. Pages are downloaded in the order of ``fetched_at``, so only those from
-    the latest merged time on are read. The
+    once, also when it is delivered after pages fetched later. The
     stored table keeps each row's page time so later merges prefer exactly
     the version a full rebuild would. Returns the number of pages merged.
     """

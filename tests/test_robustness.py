@@ -73,6 +73,15 @@ def test_only_pages_from_the_latest_merged_time_on_are_read(spark):
     assert "GreaterThanOrEqual(fetched_at" in new._jdf.queryExecution().executedPlan().toString()
 
 
+def test_pages_delivered_late_are_merged(spark):
+    pages = spark.sql("SELECT id AS page_id, timestamp_seconds(nullif(id, 3)) AS fetched_at FROM range(10)")
+    folder, progress = new_run_dir(spark, "pages"), new_run_dir(spark, "progress")
+    pages.write.parquet(folder)
+    pages.where("page_id IN (0, 1, 4, 6, 7)").write.parquet(progress)
+    new = change_plans.unmerged_pages(spark, spark.read.parquet(folder), progress)
+    assert sorted(r["page_id"] for r in new.collect()) == [2, 3, 5, 8, 9]
+
+
 def test_misfit_files_leave_a_table_as_it_was(spark):
     folder, files, table = new_run_dir(spark, "kept"), new_run_dir(spark, "misfit"), new_table_name("kept")
     spark.sql(f"CREATE TABLE {table} (a INT) USING parquet LOCATION '{folder}'")
