@@ -229,6 +229,27 @@ def test_reparameterised_questions_are_found(spark):
     assert {"other", "none", "empty"} <= left and not left & {"same", "renamed"}
 
 
+def test_each_copy_of_a_question_counts_by_itself(spark):
+    ask = "If {} buys {} apples and {} eats {} apples, how many apples does {} have left after {} hours?".format
+    same, renamed = ask("Alice", 12, "Bob", 5, "Alice", 3), ask("Carol", 30, "Dave", 7, "Carol", 9)
+    items = spark.createDataFrame([(1, same)], "item_id long, text string")
+    texts = {"both": f"{same}\n{renamed}", "far apart": f"{renamed} {_prose(5, 300)}. {same} {_prose(6, 50)}",
+             "longer name": f"{same} " + renamed.replace("Dave", "little Dave"), "other": _prose(4, 200)}
+    docs = spark.createDataFrame(list(texts.items()), "item_id string, text string")
+    assert {row["item_id"] for row in decontamination.without_benchmark(docs, items).collect()} == {"other"}
+
+
+def test_questions_are_found_whatever_their_capitals(spark):
+    ask = "{0} has 12 apples. {0} gives 5 apples to {1}. How many apples does {0} have left?".format
+    once = "{} has 12 apples and eats 5 of them after lunch. {} wants to know how many are left.".format
+    items = spark.createDataFrame([(1, ask("Maria", "John")), (2, once("Maria", "John"))], "item_id long, text string")
+    texts = {"same": ask("Maria", "John"), "renamed": ask("Peter", "Ann"), "small": ask("Maria", "John").lower(),
+             "large": ask("Maria", "John").upper(), "first words only": once("Peter", "Ann"),
+             "in a text with titles": "Read more in How We Count. " + ask("Peter", "Ann"), "other": _prose(4, 200)}
+    docs = spark.createDataFrame(list(texts.items()), "item_id string, text string")
+    assert {row["item_id"] for row in decontamination.without_benchmark(docs, items).collect()} == {"other"}
+
+
 def test_classifiers_tell_held_out_texts_apart(spark):
     pick = random.Random(1)
     rows = []
