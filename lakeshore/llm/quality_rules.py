@@ -118,6 +118,7 @@ def word_distance(text_words: Column, references: Mapping[str, Mapping[str, floa
 def _judged(
     docs: DataFrame, text: str, min_words: int = 50, max_repeated_percent: int = 50,
     max_character_distance: float = 0.2, max_word_distance: float = 0.45, compared_from_words: int = 50,
+    max_long_word_distance: float = 0.35, long_from_words: int = 80,
 ) -> DataFrame:
     """Each row as a struct ``row``, and what the rules found as a struct ``found``."""
     def measured(found: Column) -> Column:
@@ -142,8 +143,11 @@ def _judged(
         counts, characters = measures["counts"], measures["character_distance"]
         failed = (counts["n_words"] < min_words) | (
             100 * counts["n_repeat_words"] > max_repeated_percent * counts["n_words"])
+        # Text without any common word is 0.36 from German, more from the others.
+        max_words = F.when(counts["n_words"] >= long_from_words, F.least(
+            F.lit(max_word_distance), F.lit(max_long_word_distance))).otherwise(max_word_distance)
         near = F.coalesce(characters <= max_character_distance, F.lit(True)) & F.coalesce(
-            counts["word_distance"] <= max_word_distance, F.lit(True))
+            counts["word_distance"] <= max_words, F.lit(True))
         return F.struct(counts.alias("counts"), characters.alias("character_distance"), failed.alias("base_failed"),
                         (~failed & near).alias("kept"))
 
@@ -161,8 +165,11 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", **limits: float) ->
     tells whether the text has fewer than ``min_words`` words (50) or more than
     ``max_repeated_percent`` (50) of them in repeated three-word sequences. A text
     of at least ``compared_from_words`` (50) also has to be within
-    ``max_character_distance`` (0.2) and ``max_word_distance`` (0.45). NULL and empty texts have no words and fail. Columns of ``docs`` named like the new
-    ones are replaced.
+    ``max_character_distance`` (0.2) and ``max_word_distance`` (0.45), and from
+    ``long_from_words`` (80) on within ``max_long_word_distance`` (0.35), which text
+    without common words exceeds, prose in a language without a reference included;
+    short clean texts may lack them by chance. NULL and empty texts have no words and
+    fail. Columns of ``docs`` named like the new ones are replaced.
     """
     rows = _judged(docs, text, **limits)
     counts = {name: F.col(f"found.counts.{name}") for name in ("n_words", "word_chars")}

@@ -229,6 +229,15 @@ def test_reparameterised_questions_are_found(spark):
     assert {"other", "none", "empty"} <= left and not left & {"same", "renamed"}
 
 
+def test_text_without_common_words_is_rejected(spark):
+    pick = random.Random(5)
+    rare = " ".join("".join(pick.choice("abcdefghilmnoprstu") for _ in range(pick.randint(4, 7))) for _ in range(150))
+    rows = [("keywords", f"Big {rare}, and so on."), ("prose", f"Big {_prose(9, 150)}, and so on.")]
+    found = quality_rules.apply_quality_rules(spark.createDataFrame(rows, "name string, text string")).collect()
+    assert {row["name"]: row["kept"] for row in found} == {"keywords": False, "prose": True}
+    assert all(row["character_distance"] <= 0.2 for row in found)
+
+
 def test_each_copy_of_a_question_counts_by_itself(spark):
     ask = "If {} buys {} apples and {} eats {} apples, how many apples does {} have left after {} hours?".format
     same, renamed = ask("Alice", 12, "Bob", 5, "Alice", 3), ask("Carol", 30, "Dave", 7, "Carol", 9)
