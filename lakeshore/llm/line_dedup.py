@@ -42,17 +42,21 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     ``first_doc_id`` and ``first_line`` name a line that comes earlier by document
     id and position and is at most one inserted, deleted or replaced character
-    away. White space at a line's ends is ignored, and so are lines of fewer than
-    ``min_chars`` characters. NULL texts have no lines. Rows with the same id
+    away. White space at a line's ends is ignored, and so are empty lines. Lines of
+    fewer than ``min_chars`` characters repeat only equal ones: one character makes
+    another word of a short line. NULL texts have no lines. Rows with the same id
     count as one document, whose equal lines at one position are the same line.
     """
     lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("line", "text")).select(
         _place(F.col("doc_id"), F.col("line")).alias("place"), F.btrim("text", F.lit(" \t\r\x0b\f")).alias("text")
-    ).where(F.char_length("text") >= min_chars)
+    ).where(F.col("text") != "")
     # Equal lines first: from here on, a text stands for all its places.
     hashed = lines.select("place", F.xxhash64("text").alias("hash"), "text")
-    first = staged(hashed.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("times")), "first-lines")
-    halves = hashed.select("hash", F.explode(_half_keys(F.col("text"))).alias("half"))
+    # A short line that occurs once repeats nothing, so its place isn't needed.
+    first = staged(hashed.groupBy("hash").agg(
+        F.min("place").alias("first"), F.count("*").alias("times"), F.max(F.char_length("text")).alias("length")
+    ).where((F.col("times") > 1) | (F.col("length") >= min_chars)).drop("length"), "first-lines")
+    halves = hashed.where(F.char_length("text") >= min_chars).select("hash", F.explode(_half_keys(F.col("text"))).alias("half"))
     shared = halves.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low < high")
     near = halves.join(shared, "half", "left_semi").select("hash").distinct()
     texts = staged(hashed.select("hash", "text").join(near, "hash", "left_semi").groupBy("hash").agg(

@@ -165,6 +165,12 @@ def test_repeated_lines_equal_brute_force(spark):
     assert {(row["doc_id"], row["line"]) for row in found} == expected and len(found) == len(expected)
 
 
+def test_short_lines_repeat_exactly(spark):
+    docs = [(1, "Home\n\nx\nA line of more than twenty characters"), (2, " Home \nHume\n\nx\nA line of more than twenty character")]
+    found = line_dedup.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {tuple(row) for row in found} == {(2, 0, 0, 1, 0), (2, 3, 0, 1, 2), (2, 4, 1, 1, 3)}
+
+
 def test_longest_url_rule_decides(spark):
     rules = [("allow", "com/"), ("block", "a.com/en/"), ("allow", "www.a.com/en/x"), ("block", "net/")]
     urls = {"http://A.com/en/1?q": ("a.com/en/", "block"), "http://www.a.com/en/xy#t": ("www.a.com/en/x", "allow"),
