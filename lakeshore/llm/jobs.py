@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm import (
+    clustering,
     decontamination,
     line_dedup,
+    main_text,
     mixing,
     quality_rules,
     repeated_spans,
@@ -117,3 +119,20 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that repeats an earlier one, with at most one character changed, and that earlier line."""
     return line_dedup.repeated_lines(_documents(spark, data_dir))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings in 8 clusters after 10 rounds, with distances, inertia and a digest of each final centroid."""
+    vectors = spark.read.parquet(table_file(data_dir, "embeddings"))
+    found = clustering.cluster_vectors(vectors, "vec_id", "embedding", size=64, clusters=8, rounds=10)
+    components = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(components, 256).alias("centroid_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, with scores learned from pages that mark up their article."""
+    pages = spark.read.parquet(table_file(data_dir, "pages")).select("page_id", "url", "html")
+    scores = main_text.learn_scores(main_text.marked_up_sample(pages, "html"))
+    found = pages.select("page_id", "url", main_text.main_text(F.col("html"), scores).alias("text"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
