@@ -175,22 +175,28 @@ def learn_scores(pages: list[str], epochs: int = 5) -> np.ndarray:
     """Scores of each kind of token, from pages that mark up one article each.
 
     A structured perceptron: where the best run of a page is not its article, the
-    kinds that the run has too many of lose, and those that it lacks gain. Pages
+    kinds that the run has too many of lose, and those that it lacks gain. Words
+    outside the article count a quarter more meanwhile, which leaves a margin. Pages
     are read as if no element named its purpose, so that the scores also serve
-    pages that name nothing. Without pages, the first scores stay.
+    pages that name nothing. The result is the mean over the last epoch; without
+    pages, the first scores stay.
     """
     read = [(page, *_marked_range(page)) for page in (_tokens(html, aside=False) for html in pages)]
     read = [(page, first, last) for page, first, last in read if last]
     scores, total = FIRST_SCORES.copy(), np.zeros(len(FIRST_SCORES))
-    for _ in range(epochs):
+    for epoch in range(epochs):
         for page, first, last in read:
-            start, end = best_run(scores[page.kinds] * page.sizes)
+            gains = scores[page.kinds] * page.sizes
+            outside = np.r_[0:first, last : len(gains)]
+            gains[outside] += np.maximum(gains[outside], 0) // 4
+            start, end = best_run(gains)
             if (start, end) != (first, last):
                 step = _counts(page, first, last) - _counts(page, start, end)
                 step = np.round(100 * step / max(1, np.abs(step).max())).astype(np.int64)
                 scores = np.clip(scores + step, LOWEST, HIGHEST)
-            total += scores
-    return np.round(total / (epochs * len(read))).astype(np.int64) if read else scores
+            if epoch == epochs - 1:
+                total += scores
+    return np.round(total / len(read)).astype(np.int64) if read else scores
 
 
 def marked_up_sample(pages: DataFrame, html: str, limit: int = 300, max_bytes: int = 30_000) -> list[str]:
