@@ -200,10 +200,13 @@ def learn_scores(pages: list[str], epochs: int = 5) -> np.ndarray:
 
 
 def marked_up_sample(pages: DataFrame, html: str, limit: int = 300, max_bytes: int = 30_000) -> list[str]:
-    """At most ``limit`` pages of up to ``max_bytes`` that mark up exactly one article, drawn by a hash of the page."""
-    whole = F.col(html)
-    chosen = pages.where((F.octet_length(whole) <= max_bytes) & (F.regexp_count(whole, F.lit("(?i)<(article|main)\\b")) == 1))
-    return [row[0] for row in chosen.select(whole).orderBy(F.xxhash64(whole), whole).limit(limit).collect()]
+    """At most ``limit`` different pages of up to ``max_bytes`` that mark up exactly one article, drawn by a hash of the page."""
+    whole, drawn = F.col(html), F.xxhash64(html)
+    marked = pages.where((F.octet_length(whole) <= max_bytes) & (F.regexp_count(whole, F.lit("(?i)<(article|main)\\b")) == 1))
+    # Hashes are drawn first: whole pages would reach the driver from every partition.
+    hashes = [row[0] for row in marked.select(drawn.alias("drawn")).distinct().orderBy("drawn").limit(limit).collect()]
+    chosen = marked.where(drawn.isin(hashes)).groupBy(drawn.alias("drawn")).agg(F.min(whole).alias("page"))
+    return [row["page"] for row in chosen.orderBy("drawn").collect()]
 
 
 def extract_text(html: str | None, scores: np.ndarray) -> str:
