@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.session import new_run_dir, table_file
-from lakeshore.streaming import scores
+from lakeshore.streaming import scores, sessions
 from lakeshore.streaming.outputs import BatchOutput, run_to_end
 
 
@@ -94,6 +94,12 @@ def deduplicated_score_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.read_deduplicated(spark, out)
 
 
+def player_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 300) -> DataFrame:
+    """When and how long each player plays: events less than ``gap_seconds`` apart are one session."""
+    (out,) = _run(spark, data_dir, lambda run: [sessions.session_events_output(f"{run}/sessions")])
+    return sessions.read_player_sessions(spark, out, gap_seconds)
+
+
 def episode_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per episode over the whole history: rows, scores, mean, first and last arrival."""
     return scores.episode_summary(spark.read.parquet(score_events_path(data_dir)))

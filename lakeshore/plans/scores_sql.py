@@ -84,3 +84,16 @@ SELECT episode_id, player_id, total_score, event_count, rank FROM (
   FROM ({DEDUPLICATED_SQL}) GROUP BY episode_id, player_id
 ) WHERE rank <= 3
 """
+
+PLAYER_SESSIONS_SQL = f"""
+SELECT player_id, min(enqueued_time) AS session_start, max(enqueued_time) AS session_end, count(*) AS event_count,
+       count(DISTINCT episode_id) AS episode_count, CAST(sum(score) AS BIGINT) AS total_score
+FROM (
+  SELECT *, sum(opens) OVER (PARTITION BY player_id ORDER BY enqueued_time, event_id ROWS UNBOUNDED PRECEDING) AS session
+  FROM (
+    SELECT *, CASE WHEN enqueued_time - lag(enqueued_time) OVER (PARTITION BY player_id ORDER BY enqueued_time, event_id)
+                        < INTERVAL 5 MINUTE THEN 0 ELSE 1 END AS opens
+    FROM ({DEDUPLICATED_SQL})
+  )
+) GROUP BY player_id, session
+"""

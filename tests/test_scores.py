@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.plans import scores as score_plans
 from lakeshore.plans import scores_sql
-from lakeshore.streaming import scores
+from lakeshore.streaming import scores, sessions
 from lakeshore.streaming.outputs import run_to_end
 from tests.compare import assert_same_rows, duckdb_over
 
@@ -22,6 +23,7 @@ SQL_CHECKED = [
     ("deduplicated_score_events", scores_sql.DEDUPLICATED_SQL),
     ("episode_score_summary", scores_sql.EPISODE_SUMMARY_SQL),
     ("score_stream_fan_out", scores_sql.FAN_OUT_SQL),
+    ("player_sessions", scores_sql.PLAYER_SESSIONS_SQL),
 ]
 
 
@@ -174,3 +176,41 @@ def test_watermarked_windows_match_reference_in_complete_mode(spark, sf0001):
              .format("memory").queryName(name).trigger(availableNow=True).start())
     query.awaitTermination()
     assert_same_rows(spark.table(name), duckdb_over(sf0001), scores_sql.TUMBLING_5S_SQL)
+
+
+def test_sessions_do_not_depend_on_batches(spark, tmp_path):
+    """Batches in any order give the same sessions, with resends, bridging late events and a player who has a third."""
+    random.seed(6)
+    base = dt.datetime(2026, 3, 2)
+    rows = []
+    for i in range(600):
+        time = base + dt.timedelta(seconds=random.choice([10, 30, 60]) * random.randint(0, 400))
+        player = 1 if i % 3 == 0 else random.randint(2, 30)
+        rows.append((i, random.choice([1, 2, None]), player, random.choice([None, 3, 5]), None, time, 0, i, None))
+        if i % 10 == 0:  # sent again later
+            rows.append((*rows[-1][:5], time + dt.timedelta(seconds=random.randint(0, 900)), 1, i, None))
+    firsts = {}
+    for row in rows:
+        if row[0] not in firsts or row[5:8] < firsts[row[0]][5:8]:
+            firsts[row[0]] = row
+    want = {}
+    for player in {row[2] for row in rows}:
+        session, before = None, None
+        for row in sorted((row for row in firsts.values() if row[2] == player), key=lambda row: row[5]):
+            if before is None or row[5] - before >= dt.timedelta(seconds=60):
+                session = want[player, row[5]] = []
+            session.append(row)
+            before = row[5]
+    expected = {
+        (player, start, events[-1][5], len(events), len({e[1] for e in events} - {None}),
+         sum(e[3] for e in events if e[3]) if any(e[3] for e in events) else None)
+        for (player, start), events in want.items()}
+    for attempt in range(2):
+        random.shuffle(rows)
+        folder = f"{tmp_path}/events{attempt}"
+        for part in range(3):
+            spark.createDataFrame(rows[part::3], scores.SCORE_EVENT_DDL).coalesce(1).write.mode("append").parquet(folder)
+        output = sessions.session_events_output(f"{tmp_path}/out{attempt}")
+        run_to_end(scores.read_score_stream(spark, folder, 1), [output], f"{tmp_path}/checkpoint{attempt}")
+        assert len(output.committed(spark)) == 3
+        assert {tuple(row) for row in sessions.read_player_sessions(spark, output, 60).collect()} == expected
