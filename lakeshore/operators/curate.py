@@ -84,6 +84,32 @@ def curate_items(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return records.select(*keep, *[exprs[c].alias(c) for c in CURATED_COLUMNS])
 
 
+def item_observations(pages: DataFrame) -> DataFrame:
+    """The curated records with where each was seen: ``fetched_at``, ``page_id`` and its ``place`` on the page."""
+    seen = ["fetched_at", "page_id", "place"]
+    records = pages.select(*seen[:2], F.posexplode("results").alias("place", "_record")).select(*seen, "_record.*")
+    exprs = curated_columns()
+    return records.select(*seen, *[exprs[c].alias(c) for c in CURATED_COLUMNS])
+
+
+def listing_completeness(pages: DataFrame) -> DataFrame:
+    """Per listing (the folder of ``source_file``): its pages, failed pages, expected and found records.
+
+    A page without a result list failed; an empty list is no failure. A listing is
+    complete when no page failed and it holds as many records as its pages promise.
+    A repeated download is a listing of its own.
+    """
+    folder = F.regexp_extract("source_file", r"(?s)\A(.*)/", 1)
+    counted = pages.groupBy(folder.alias("listing")).agg(
+        F.count("*").alias("pages"),
+        F.count_if(F.col("results").isNull()).alias("failed_pages"),
+        F.max("count").alias("expected_records"),
+        F.sum(F.coalesce(F.array_size("results"), F.lit(0)).cast("long")).alias("records"),
+    )
+    complete = (F.col("failed_pages") == 0) & F.col("records").eqNullSafe(F.col("expected_records"))
+    return counted.withColumn("is_complete", complete)
+
+
 def explore_items(pages: DataFrame) -> DataFrame:
     """The exploratory variant: names classified ignoring case (default Unknown),
     the count named ``NumberOfPartsInt`` and placed last."""

@@ -276,3 +276,13 @@ def delete_where(spark: SparkSession, table: str, condition: Column, scope: str
         _rewrite_partitions(spark, table, layout, condition, lambda rows: rows.where(keep))
     else:
         _swap_in(spark, table, spark.table(table).where(keep), layout)
+
+
+def delete_matching(spark: SparkSession, table: str, column: str, values: DataFrame) -> None:
+    """Removes rows whose ``column`` is among ``values`` (a column of that name), which may be any number.
+
+    The other rows are written to a new folder and the table is switched to it in
+    one step. Without ``values``, nothing is written.
+    """
+    if not values.isEmpty():
+        replace_rows(spark, table, spark.table(table).join(values, column, "left_anti").select(*spark.table(table).columns))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions import fill_default, int_or_null, parse_iso_instant
-from lakeshore.operators import aggregate, curate, dedup, tables
+from lakeshore.operators import aggregate, curate, dedup, history, tables
 from lakeshore.session import new_run_dir, new_table_name, table_file
 from lakeshore.sources.catalog import preview_pages, read_pages
 
@@ -94,6 +94,23 @@ def rank_item_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.number_versions(records, "SetNumber", parse_iso_instant("LastModifiedDatetime"))
 
 
+def item_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every item over all snapshots, with when it was valid, stored as a table."""
+    observed = curate.item_observations(pages(spark, data_dir))
+    versions = history.version_history(observed, "SetNumber", "fetched_at", curate.CURATED_COLUMNS, ["page_id", "place"])
+    name = new_table_name("item_history")
+    tables.save_external_table(versions, name, f"{new_run_dir(spark, 'item_history')}/item_history")
+    return spark.table(name)
+
+
+def catalog_download_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each listing was downloaded completely; files of failed pages are written to a list for fetching again."""
+    downloaded = pages(spark, data_dir)
+    downloaded.where(F.col("results").isNull()).select(F.col("source_file").alias("value")).write.text(
+        f"{new_run_dir(spark, 'download_check')}/fetch_again")
+    return curate.listing_completeness(downloaded)
+
+
 def parts_by_item_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline report: total parts per item type over the current items,
     from raw pages through the stored current items table."""

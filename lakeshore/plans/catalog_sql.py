@@ -87,3 +87,33 @@ SELECT MinifigType, count(*) AS item_count FROM ({CURRENT_ITEMS_SQL}) GROUP BY M
 """
 
 ITEM_LOOKUP_SQL = f"SELECT * FROM ({CURRENT_ITEMS_SQL}) WHERE SetNumber = 'mf-00000042'"
+
+ITEM_HISTORY_SQL = f"""
+SELECT * EXCLUDE (fetched_at, row, opens), CAST(row_number() OVER w AS INTEGER) AS version, timezone('UTC', fetched_at) AS valid_from,
+       timezone('UTC', lead(fetched_at) OVER w) AS valid_to, lead(fetched_at) OVER w IS NULL AS is_current
+FROM (
+  SELECT *, row IS DISTINCT FROM lag(row) OVER (PARTITION BY SetNumber ORDER BY fetched_at) AS opens
+  FROM (
+    SELECT * EXCLUDE (page_id, place), row(LastModifiedDatetimeOriginal, LastModifiedDate, LastModifiedDatetime, Name,
+                                           MinifigType, NumberOfParts, ImageURL, SetNumber, SetURL) AS row
+    FROM (
+      SELECT page_id, fetched_at, place, {_CURATED_SELECT}
+      FROM (SELECT page_id, fetched_at, unnest(results) AS r, unnest(range(len(results))) AS place FROM catalog_pages)
+    )
+    WHERE SetNumber IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY SetNumber, fetched_at ORDER BY page_id DESC, place DESC) = 1
+  )
+)
+WHERE opens
+WINDOW w AS (PARTITION BY SetNumber ORDER BY fetched_at)
+"""
+
+DOWNLOAD_CHECK_SQL = """
+SELECT *, failed_pages = 0 AND records = expected_records AS is_complete
+FROM (
+  SELECT CASE WHEN contains(source_file, '/') THEN regexp_replace(source_file, '/[^/]*$', '') ELSE '' END AS listing,
+         count(*) AS pages, count(*) FILTER (results IS NULL) AS failed_pages, max("count") AS expected_records,
+         CAST(sum(coalesce(len(results), 0)) AS BIGINT) AS records
+  FROM catalog_pages GROUP BY 1
+)
+"""

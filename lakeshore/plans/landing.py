@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions import utc_wall_clock
-from lakeshore.operators import curate, resends
+from lakeshore.operators import curate, resends, tables
 from lakeshore.plans.catalog import pages
 from lakeshore.session import new_run_dir, new_table_name, table_file
-from lakeshore.streaming import ingest
+from lakeshore.streaming import ingest, stock
+from lakeshore.streaming.outputs import run_to_end
 
 INGEST_COLUMNS = ("count_id", "set_num", "store_code", "quantity", "unit_price", "counted_at", "_rescued_data",
                   "source_file", "processing_time")
@@ -128,3 +129,45 @@ def resent_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
                                    landed.where(F.col("file").endswith("-resend.csv")))
     return found.select(F.col("file").alias("file_path"), "landed_at", "row_count",
                         F.col("original").alias("original_path"))
+
+
+def all_landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files of the landing zone with those that landed after the week, as one stream."""
+    return ingest.read_landed_stream(spark, landed_files_path(data_dir)).unionByName(
+        ingest.read_landed_stream(spark, table_file(data_dir, "late_landed_files")))
+
+
+def current_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest usable count of each set in each store; a later run takes only files not loaded before."""
+    run = new_run_dir(spark, "stock_levels")
+    levels = stock.stock_output(f"{run}/levels")
+    run_to_end(stock.counted_rows(all_landed(spark, data_dir)), [levels, stock.unusable_output(f"{run}/unusable")],
+               f"{run}/checkpoint")
+    return stock.read_stock(spark, levels)
+
+
+def purge_repeated_files(spark: SparkSession, table: str, landed: DataFrame) -> None:
+    """Deletes the rows of every file that only repeats an earlier one from an ingested table.
+
+    ``landed`` holds ``file`` and ``landed_at`` of each file. Line order, line endings
+    and byte-order marks make no difference, and a copy cut short repeats its
+    original; a file with any new or corrected row stays whole. A second purge deletes
+    nothing. It should not run while a failed load waits to be repeated.
+    """
+    run = new_run_dir(spark, "repeated_files")
+    resends.counted_rows(spark.table(table).drop("processing_time"), "source_file").write.parquet(f"{run}/rows")
+    counted = spark.read.parquet(f"{run}/rows")
+    resends.file_contents(counted).write.parquet(f"{run}/contents")
+    repeated = resends.repeated_files(landed, counted, spark.read.parquet(f"{run}/contents"), landed)
+    repeated.select(F.col("file").alias("source_file")).write.parquet(f"{run}/repeated")
+    tables.delete_matching(spark, table, "source_file", spark.read.parquet(f"{run}/repeated"))
+
+
+def purge_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingested stock counts of all landed files without those that were loaded twice."""
+    table = new_table_name("stock_counts")
+    ingest.ingest(spark, all_landed(spark, data_dir), table, new_ingest_paths(spark, "stock_counts"))
+    landed = spark.read.parquet(landed_files_path(data_dir)).select("file_path", "landed_at").unionByName(
+        spark.read.parquet(table_file(data_dir, "late_landed_files")).select("file_path", "landed_at"))
+    purge_repeated_files(spark, table, landed.withColumnRenamed("file_path", "file"))
+    return spark.table(table).select(*INGEST_COLUMNS)

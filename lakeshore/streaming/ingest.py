@@ -44,6 +44,7 @@ from pyspark.sql.types import (
 from lakeshore import storage
 from lakeshore.functions import parse_iso_instant
 from lakeshore.operators.export import infer_types
+from lakeshore.operators.tables import table_location
 
 # The stock-count files' columns and types.
 STOCK_COUNT_SCHEMA = StructType([
@@ -62,7 +63,10 @@ RECORDS_DDL = "file_path string, landed_at timestamp, record_no int, header arra
 
 @dataclass(frozen=True)
 class IngestPaths:
-    """Where an ingestion keeps its table files, checkpoint, schema and progress."""
+    """Where an ingestion keeps its checkpoint, schema and progress, and at first its table files.
+
+    Batches are written to wherever the table is by then, as a deletion moves it.
+    """
 
     table_path: str
     checkpoint: str
@@ -144,8 +148,8 @@ def _json_string(c: Column) -> Column:
     return F.substring(j, F.lit(2), F.length(j) - F.lit(2))
 
 
-def bind_records(records: DataFrame, schema: StructType) -> DataFrame:
-    """Typed schema columns and ``_rescued_data`` from header-named text fields.
+def bind_records(records: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed schema columns and ``_rescued_data`` from header-named text fields, then ``keep`` as it is.
 
     Empty and absent fields are NULL. A non-empty value that does not parse as
     its column's type, and any field whose header name the schema lacks
@@ -177,7 +181,8 @@ def bind_records(records: DataFrame, schema: StructType) -> DataFrame:
     rescued = F.filter(indexed, fails)
     entries = F.transform(rescued, lambda e: F.concat(_json_string(e["name"]), F.lit(":"), F.coalesce(_json_string(e["value"]), F.lit("null"))))
     rescued_json = F.when(F.size(rescued) > 0, F.concat(F.lit("{"), F.array_join(entries, ","), F.lit("}")))
-    return records.select(*cols, rescued_json.alias("_rescued_data"), F.col("file_path").alias("source_file"))
+    return records.select(*cols, rescued_json.alias("_rescued_data"), F.col("file_path").alias("source_file"),
+                          *keep)
 
 
 SCHEMA_SUFFIX = ".schema.json"
@@ -288,7 +293,7 @@ def _batch_handler(table: str, paths: IngestPaths, evolve: bool, declared: Struc
         bound = bind_records(records, schema).withColumn("processing_time", F.current_timestamp())
         out = table_columns(schema, evolved)
         bound.select(*[F.col(f.name) for f in out.fields]).write.mode("overwrite").parquet(
-            f"{paths.table_path}/batch-{batch_id:08d}")
+            f"{table_location(spark, table)}/batch-{batch_id:08d}")
         fresh.select("file_path").write.mode("overwrite").parquet(f"{paths.progress}/batch_id={batch_id}")
         spark.catalog.refreshTable(table)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from lakeshore.operators.history import version_history
 from lakeshore.plans import catalog, catalog_sql
 from tests.compare import assert_same_rows, duckdb_over, rows_of
 
@@ -22,6 +23,8 @@ SQL_CHECKED = [
     ("item_lookup", catalog_sql.ITEM_LOOKUP_SQL),
     ("external_table_round_trip", catalog_sql.CURATED_ITEMS_SQL),
     ("managed_items_table", catalog_sql.CURRENT_ITEMS_SQL),
+    ("item_version_history", catalog_sql.ITEM_HISTORY_SQL),
+    ("catalog_download_check", catalog_sql.DOWNLOAD_CHECK_SQL),
 ]
 
 
@@ -151,3 +154,21 @@ def test_sql_over_views_with_a_cte(spark, odd):
     )
     assert rows_of(by_sql) == rows_of(catalog.duplicate_item_rows(spark, odd))
     assert "LeftSemi" in by_sql._jdf.queryExecution().executedPlan().toString()
+
+
+def test_history_of_made_up_observations(spark):
+    """Equal neighbours fold, NULL equals NULL, a return to old values opens a version, the last of a tie counts."""
+    rows = [(1, "a", None), (2, "a", None), (3, "b", 1), (5, "a", None), (5, "c", 2), (5, "b", 9), (7, "b", 9), (8, None, None)]
+    df = spark.createDataFrame([("k", t, i, name, n) for i, (t, name, n) in enumerate(rows)]
+                               + [(None, 1, 0, "x", 1), ("j", None, 0, "x", 1), ("j", 4, 0, "x", 1)],
+                               "key string, version int, tie int, name string, n int").withColumnRenamed("version", "seen")
+    got = version_history(df, "key", "seen", ["key", "name", "n"], ["tie"]).collect()
+    assert sorted(map(tuple, got), key=str) == [
+        ("j", "x", 1, 1, 4, None, True), ("k", "a", None, 1, 1, 3, False), ("k", "b", 1, 2, 3, 5, False),
+        ("k", "b", 9, 3, 5, 8, False), ("k", None, None, 4, 8, None, True)]
+
+
+def test_histories_have_one_current_version(spark, sf001):
+    history = catalog.item_version_history(spark, sf001)
+    current = history.groupBy("SetNumber").agg(F.count_if("is_current").alias("current"))
+    assert current.where("current != 1").count() == 0

@@ -12,7 +12,8 @@ from collections import Counter
 import pytest
 
 from lakeshore.plans import landing, landing_sql
-from lakeshore.streaming import ingest
+from lakeshore.streaming import ingest, stock
+from lakeshore.streaming.outputs import run_to_end
 from tests.compare import assert_same_rows, duckdb_over
 
 _ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$")
@@ -300,3 +301,96 @@ def test_resent_files_with_repeats_ties_and_cuts(spark, tmp_path):
     found = {tuple(r) for r in landing.resent_landed_files(spark, str(tmp_path)).collect()}
     assert found == {("b-resend.csv", at, 2, "a.csv"), ("d-resend.csv", at + dt.timedelta(1), 1, "a.csv")}
     assert found == _resent_by_brute_force(files)
+
+
+def _all_files(spark, data_dir):
+    return [tuple(r) for name in ("landed_files", "late_landed_files") for r in spark.read.parquet(
+        f"{data_dir}/{name}.parquet").select("file_path", "landed_at", "content").collect()]
+
+
+def _stock_by_brute_force(files):
+    """(store, set) to quantity, time and file of the newest count, and how many counts are unusable."""
+    landed = {path: at for path, at, _ in files}
+    newest, unusable = {}, 0
+    for (count_id, set_num, store, quantity, _, counted, _, path), n in brute_force([(p, c) for p, _, c in files]).items():
+        if None in (store, set_num, quantity, counted):
+            unusable += n
+            continue
+        order = (counted, landed[path], path.encode(), count_id is not None, count_id or 0, quantity)
+        newest[store, set_num] = max(newest.get((store, set_num), order), order)
+    return {key: (v[5], v[0], v[2].decode()) for key, v in newest.items()}, unusable
+
+
+def _levels(stored):
+    rows = stored.collect()
+    found = {(r["store_code"], r["set_num"]): (r["quantity"], r["counted_at"], r["source_file"]) for r in rows}
+    assert len(found) == len(rows)
+    return found
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_current_stock_matches_brute_force(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert _levels(landing.current_stock_levels(spark, data_dir)) == _stock_by_brute_force(_all_files(spark, data_dir))[0]
+
+
+def test_stock_does_not_depend_on_the_order_of_loads(spark, odd, tmp_path):
+    """Files land in several runs, newest first and some twice; each run reads only what is new."""
+    files = _all_files(spark, odd)
+    want, unusable = _stock_by_brute_force(files)
+    source = f"{tmp_path}/landing"
+    levels, rest = stock.stock_output(f"{tmp_path}/levels"), stock.unusable_output(f"{tmp_path}/unusable")
+    third = len(files) // 3
+    for n, part in enumerate((files[2 * third :], files[third : 2 * third], files[: third], files[third : 2 * third])):
+        spark.createDataFrame([(i, *row) for i, row in enumerate(part)], ingest.LANDED_FILE_DDL).coalesce(1).write.mode(
+            "append").parquet(source)
+        run_to_end(stock.counted_rows(ingest.read_landed_stream(spark, source)), [levels, rest], f"{tmp_path}/checkpoint")
+        if n == 2:
+            assert _levels(stock.read_stock(spark, levels)) == want
+            kept = stock.read_unusable(spark, rest)
+            assert kept.count() == unusable and kept.where("source_file IS NULL").count() == 0
+    assert len(levels.committed(spark)) == 4
+    assert _levels(stock.read_stock(spark, levels)) == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_purged_files_match_brute_force(spark, data_root, folder):
+    files = _all_files(spark, f"{data_root}/{folder}")
+    by_file = {path: Counter() for path, _, _ in files}
+    for (*values, path), n in brute_force([(path, content) for path, _, content in files]).items():
+        by_file[path][tuple(values)] += n
+    order = sorted((at, path) for path, at, _ in files)
+    want = Counter()
+    for i, (_, path) in enumerate(order):
+        if not any(by_file[path] <= by_file[other] for _, other in order[:i]):
+            want.update({(*values, path): n for values, n in by_file[path].items()})
+    assert _rows(landing.purge_double_loads(spark, f"{data_root}/{folder}"), COLS) == _norm_expected(want)
+
+
+def test_purge_is_one_switch_and_loading_goes_on(spark, tmp_path, monkeypatch):
+    # Made-up landed files for the test.
+    head, source = "count_id,quantity\n", f"{tmp_path}/landing"
+    paths = ingest.IngestPaths(f"{tmp_path}/t", f"{tmp_path}/ck", f"{tmp_path}/schema")
+
+    def load(n, files):
+        _arrive(spark, source, n, files)
+        ingest.ingest(spark, ingest.read_landed_stream(spark, source), "purge_check", paths)
+
+    def purge():
+        landed = spark.read.parquet(source).select("file_path", "landed_at").withColumnRenamed("file_path", "file")
+        landing.purge_repeated_files(spark, "purge_check", landed)
+        return sorted(r["source_file"] for r in spark.table("purge_check").collect())
+
+    load(0, [("1.csv", head + "1,1\n2,2\n"), ("2.csv", head + "2,2\n"), ("3.csv", head + "2,3\n")])
+    with monkeypatch.context() as broken:
+        broken.setattr("lakeshore.operators.tables._swap_in", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            purge()
+    assert spark.table("purge_check").count() == 4
+    assert purge() == ["1.csv", "1.csv", "3.csv"]
+    place = spark.sql("DESCRIBE TABLE EXTENDED purge_check").where("col_name = 'Location'").first()[1]
+    assert purge() == ["1.csv", "1.csv", "3.csv"]
+    assert spark.sql("DESCRIBE TABLE EXTENDED purge_check").where("col_name = 'Location'").first()[1] == place
+    load(1, [("4.csv", head + "4,4\n")])
+    assert spark.table("purge_check").count() == 4
+    spark.sql("DROP TABLE purge_check")
