@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 
 
 def default_constant(data_type: str) -> object:
-    """What a masked value of this type shows: XXXX, 0, false, or the start of 1900."""
+    """What a masked value of this type shows: xxxx, 0, false, or the start of 1900."""
     if data_type.startswith(("string", "char", "varchar")):
-        return "XXXX"
+        return "xxxx"
     if data_type == "boolean":
         return False
     if data_type == "binary":
         return bytearray(1)
+    if data_type == "timestamp":
+        return "1900-01-01T00:00:00Z"
     return "1900-01-01" if data_type.startswith(("date", "timestamp")) else 0
 
 

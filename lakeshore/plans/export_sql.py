@@ -27,3 +27,13 @@ UNION ALL SELECT * FROM ({PEOPLE_AS_TEXT_SQL})
 FREQUENT_LAST_NAMES_SQL = """
 SELECT last_name AS LastName, count(*) AS NameCount FROM people GROUP BY last_name HAVING count(*) > 5
 """
+
+MASKED_PEOPLE_SQL = """
+SELECT person_id, CASE WHEN first_name IS NOT NULL THEN 'xxxx' END AS first_name,
+       CASE WHEN last_name IS NOT NULL THEN 'xxxx' END AS last_name, CASE WHEN email IS NOT NULL THEN 'xxxx' END AS email,
+       CASE WHEN phone IS NOT NULL THEN 'xxxx' END AS phone, CASE WHEN city IS NOT NULL THEN 'xxxx' END AS city, country_code,
+       CASE WHEN birth_date IS NOT NULL THEN DATE '1900-01-01' END AS birth_date,
+       CASE WHEN is_active IS NOT NULL THEN false END AS is_active, CASE WHEN notes IS NOT NULL THEN 'xxxx' END AS notes,
+       CASE WHEN modified_at IS NOT NULL THEN TIMESTAMP '1900-01-01 00:00:00' END AS modified_at
+FROM people
+"""

@@ -1,7 +1,7 @@
 """Several named outputs fed from one read of a stream, each with its own progress.
 
-Each micro-batch is read once, cached for the batch, and handed to every
-output. An output stores what it derives from the batch in a folder named
+Each micro-batch is read once and handed to every output: from the files of an
+output that stores the batch as it is, if there is one, else from a cache. An output stores what it derives from the batch in a folder named
 by the batch id, replacing it if the batch runs again, and then records the
 batch id in its own commit folder. A restart therefore never loses or
 double-counts a batch for any output, and outputs can be added or rebuilt
@@ -27,7 +27,8 @@ class BatchOutput:
     ``fold`` combines stored rows into fewer rows of the same shape (for
     partial aggregates, summing them per key); compaction uses it.
     ``batch_folded`` says that ``derive`` already gives one row per key for
-    its batch, so a single batch needs no further folding.
+    its batch, so a single batch needs no further folding. ``copies`` says that
+    it stores the batch unchanged.
     """
 
     name: str
@@ -35,6 +36,7 @@ class BatchOutput:
     derive: Callable[[DataFrame], DataFrame]
     fold: Callable[[DataFrame], DataFrame] | None = None
     batch_folded: bool = False
+    copies: bool = False
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/data/batch_id={batch_id}"
@@ -112,13 +114,15 @@ def _write_batch(outputs: Sequence[BatchOutput]):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         pending = [o for o in outputs if not storage.exists(spark, o.commit_path(batch_id))]
-        if not pending:
-            return
-        if len(pending) > 1:  # a single output reads its input once anyway
+        copy = next((o for o in outputs if o.copies), None)
+        rows = batch
+        if copy is None and len(pending) > 1:  # a single output reads its input once anyway
             batch.persist()
         try:
-            for out in pending:
-                out.derive(batch).write.mode("overwrite").parquet(out.batch_path(batch_id))
+            for out in sorted(pending, key=lambda o: o is not copy):
+                if copy is not None and out is not copy:
+                    rows = spark.read.schema(batch.schema).parquet(copy.batch_path(batch_id))
+                out.derive(rows).write.mode("overwrite").parquet(out.batch_path(batch_id))
                 storage.write_new_text(spark, out.commit_path(batch_id), "")
         finally:
             batch.unpersist()

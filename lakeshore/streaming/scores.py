@@ -6,17 +6,16 @@ scores and their sum. Summing those over batches gives the exact result
 however late a row arrives, and the streaming engine keeps no window state
 at all, so late rows neither get dropped nor force unbounded state. The
 sliding window is expressed as change points: an event adds itself at its
-time and removes itself 20 seconds later, and running totals of those
+time and removes itself a window's length later, and running totals of those
 changes give every window at every instant an event enters or leaves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore import storage
-from lakeshore.operators.ordering import blocked_running_sums
 from lakeshore.streaming.outputs import BatchOutput, compact
 
 SCORE_EVENT_DDL = (
@@ -95,67 +94,63 @@ def combine_window_partials(partials: DataFrame, folded: bool = False) -> DataFr
     )
 
 
-SLIDE_PARTIAL_DDL = "EpisodeId bigint, instant timestamp, dn bigint, dscored bigint, dtotal bigint"
+SLIDE_PARTIAL_DDL = "EpisodeId bigint, instant timestamp, n bigint, scored bigint, total bigint"
 
 
-def sliding_partials(events: DataFrame, time: str, length_seconds: int) -> DataFrame:
-    """Change points of one batch: each event enters at its time and leaves
-    ``length_seconds`` later.
+def sliding_partials(events: DataFrame, time: str) -> DataFrame:
+    """What sliding windows need of one batch: each event's episode, time, and score.
 
     Event times are rarely equal, so summing per instant inside a batch would
-    shuffle without reducing; the points are stored as they are and summed
-    once when the output is read.
+    shuffle without reducing; the events are summed once when the output is read.
     """
-    timed = events.where(F.col(time).isNotNull()).select(
+    return events.where(F.col(time).isNotNull()).select(
         F.col("episode_id").alias("EpisodeId"),
-        F.col(time).alias("t"),
-        F.when(F.col("score").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("s"),
-        F.coalesce(F.col("score"), F.lit(0)).alias("v"),
-    )
-    sign = F.explode(F.array(F.lit(1), F.lit(-1))).alias("sign")
-    changes = timed.select("*", sign).select(
-        "EpisodeId",
-        F.when(F.col("sign") == 1, F.col("t"))
-        .otherwise(F.col("t") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(length_seconds)))
-        .alias("instant"),
-        F.col("sign").alias("dn"),
-        (F.col("sign") * F.col("s")).alias("dscored"),
-        (F.col("sign") * F.col("v")).alias("dtotal"),
-    )
-    return changes.select(
-        "EpisodeId",
-        "instant",
-        F.col("dn").cast("bigint").alias("dn"),
-        F.col("dscored").cast("bigint").alias("dscored"),
-        F.col("dtotal").cast("bigint").alias("dtotal"),
+        F.col(time).alias("instant"),
+        F.lit(1).cast("bigint").alias("n"),
+        F.col("score").isNotNull().cast("bigint").alias("scored"),
+        F.coalesce("score", F.lit(0)).cast("bigint").alias("total"),
     )
 
 
 def fold_sliding_partials(partials: DataFrame) -> DataFrame:
-    """Change points summed per episode and instant (same shape)."""
+    """Events summed per episode and instant (same shape)."""
     return partials.groupBy("EpisodeId", "instant").agg(
-        F.sum("dn").cast("bigint").alias("dn"), F.sum("dscored").cast("bigint").alias("dscored"),
-        F.sum("dtotal").cast("bigint").alias("dtotal"))
+        F.sum("n").cast("bigint").alias("n"), F.sum("scored").cast("bigint").alias("scored"),
+        F.sum("total").cast("bigint").alias("total"))
 
 
-def combine_sliding_partials(partials: DataFrame, min_count: int = 3, min_average: float = 3.0,
-                             block_seconds: int = 3600, folded: bool = False) -> DataFrame:
-    """Windows at every change point with ScoreCount > ``min_count`` and
-    AverageScore > ``min_average``.
+def combine_sliding_partials(partials: DataFrame, length_seconds: int, min_count: int = 3, min_average: float = 3.0,
+                             block_seconds: int = 600) -> DataFrame:
+    """Windows at every instant an event enters or leaves (``length_seconds`` later), kept
+    when ScoreCount > ``min_count`` and AverageScore > ``min_average``.
 
-    Running totals run per episode and hour-long block with block offsets, so
-    an episode holding a large share of all events is spread over many tasks.
+    An episode's time is cut into blocks that are computed alone: events that enter in
+    one block and leave in the next count in both. So one shuffle by episode and block
+    is enough, and an episode with a large share of all events is spread over many tasks.
     """
-    points = partials if folded else fold_sliding_partials(partials)
-    points = points.withColumn("_blk", F.floor(F.unix_micros("instant") / F.lit(block_seconds * 1_000_000)))
-    running = blocked_running_sums(points, ["EpisodeId"], [F.col("instant")], "_blk", ["dn", "dscored", "dtotal"])
-    windows = running.select(
+    length, size = length_seconds * 1_000_000, block_seconds * 1_000_000
+    block = lambda time: F.floor(F.unix_micros(time) / size)
+    leaves = F.timestamp_micros(F.unix_micros("instant") + length)
+    change = lambda time, at, sign: F.struct(time.alias("instant"), at.alias("block"), F.lit(sign).alias("sign"))
+    entered = change(F.col("instant"), block(F.col("instant")), 1)
+    later = F.sequence(block(F.col("instant")) + 1, block(leaves))
+    changes = partials.select("EpisodeId", "n", "scored", "total", F.inline(F.concat(
+        F.array(entered, change(leaves, block(leaves), -1)),
+        F.when(block(leaves) > block(F.col("instant")), F.transform(later, lambda at: change(F.col("instant"), at, 1)))
+        .otherwise(F.array().cast("array<struct<instant:timestamp,block:bigint,sign:int>>")),
+    )))
+    signed = [F.sum(F.col(name) * F.col("sign")).alias(name) for name in ("n", "scored", "total")]
+    # Dealt by episode and block first, the sums per instant need no shuffle of their own.
+    points = changes.repartition("EpisodeId", "block").groupBy("EpisodeId", "block", "instant").agg(*signed)
+    upto = Window.partitionBy("EpisodeId", "block").orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
+    windows = points.select(
         "EpisodeId",
         F.col("instant").alias("WindowEndTime"),
-        F.col("running_dn").cast("bigint").alias("ScoreCount"),
-        F.try_divide(F.col("running_dtotal").cast("double"), F.col("running_dscored")).alias("AverageScore"),
+        F.sum("n").over(upto).cast("bigint").alias("ScoreCount"),
+        F.try_divide(F.sum("total").over(upto).cast("double"), F.sum("scored").over(upto)).alias("AverageScore"),
+        (block(F.col("instant")) == F.col("block")).alias("own"),
     )
-    return windows.where((F.col("ScoreCount") > min_count) & (F.col("AverageScore") > min_average))
+    return windows.where(F.col("own") & (F.col("ScoreCount") > min_count) & (F.col("AverageScore") > min_average)).drop("own")
 
 
 DEDUP_PARTIAL_DDL = (
@@ -193,7 +188,7 @@ def episode_summary(events: DataFrame) -> DataFrame:
 
 
 def passthrough_output(path: str) -> BatchOutput:
-    return BatchOutput("PassthroughOutput", path, lambda batch: batch)
+    return BatchOutput("PassthroughOutput", path, lambda batch: batch, copies=True)
 
 
 def tumbling_output(path: str, time: str = "enqueued_time", length: str = "5 seconds",
@@ -207,9 +202,8 @@ def hopping_output(path: str, time: str = "enqueued_time", length: str = "10 sec
                        True)
 
 
-def sliding_output(path: str, time: str = "enqueued_time", length_seconds: int = 20,
-                   name: str = "SlidingOutput") -> BatchOutput:
-    return BatchOutput(name, path, lambda batch: sliding_partials(batch, time, length_seconds), fold_sliding_partials)
+def sliding_output(path: str, time: str = "enqueued_time", name: str = "SlidingOutput") -> BatchOutput:
+    return BatchOutput(name, path, lambda batch: sliding_partials(batch, time), fold_sliding_partials)
 
 
 def dedup_output(path: str) -> BatchOutput:
@@ -221,9 +215,8 @@ def read_windows(spark: SparkSession, output: BatchOutput) -> DataFrame:
     return combine_window_partials(partials, folded)
 
 
-def read_sliding(spark: SparkSession, output: BatchOutput) -> DataFrame:
-    partials, folded = output.read_parts(spark, SLIDE_PARTIAL_DDL)
-    return combine_sliding_partials(partials, folded=folded)
+def read_sliding(spark: SparkSession, output: BatchOutput, length_seconds: int = 20) -> DataFrame:
+    return combine_sliding_partials(output.read(spark, SLIDE_PARTIAL_DDL), length_seconds)
 
 
 def compact_output(spark: SparkSession, output: BatchOutput) -> int | None:

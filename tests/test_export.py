@@ -18,6 +18,7 @@ SQL_CHECKED = [
     ("read_export_for_date", export_sql.PEOPLE_FOR_DATE_SQL),
     ("raw_csv_header_as_row", export_sql.PEOPLE_RAW_ROWS_SQL),
     ("frequent_last_names", export_sql.FREQUENT_LAST_NAMES_SQL),
+    ("masked_people_extract", export_sql.MASKED_PEOPLE_SQL),
 ]
 
 
@@ -119,7 +120,7 @@ def test_every_part_file_starts_with_the_header(spark, sf001, tmp_path):
     assert export.read_csv_text(spark, path).count() == people.count()
 
 
-def test_export_stages_sources_that_are_not_files(spark, tmp_path):
+def test_export_counts_rows_of_any_source_while_writing(spark, tmp_path):
     # Made-up table list and rows for the test.
     tables = spark.createDataFrame([(1, "dbo", "t", "U")], "object_id bigint, schema_name string, table_name string, table_type string")
     made = spark.range(25).selectExpr("id", "cast(id as string) AS t")

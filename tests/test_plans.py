@@ -38,7 +38,7 @@ def test_windows_and_dedup_have_no_python(spark, sf0001):
     events = spark.read.parquet(f"{sf0001}/score_events.parquet")
     for df in (
         scores.combine_window_partials(scores.window_partials(events, "enqueued_time", "5 seconds")),
-        scores.combine_sliding_partials(scores.sliding_partials(events, "enqueued_time", 20)),
+        scores.combine_sliding_partials(scores.sliding_partials(events, "enqueued_time"), 20),
         scores.combine_first_copies(scores.first_copy_partials(events)),
         changes.merge_item_changes(catalog.latest_item_versions(spark, sf0001), changes.item_changes(spark, sf0001)),
     ):
@@ -46,6 +46,12 @@ def test_windows_and_dedup_have_no_python(spark, sf0001):
         assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_sliding_windows_shuffle_events_once(spark, sf0001):
+    events = spark.read.parquet(f"{sf0001}/score_events.parquet")
+    plan = _plan(scores.combine_sliding_partials(scores.sliding_partials(events, "enqueued_time"), 20))
+    assert plan.split("== Initial Plan ==")[-1].count("Exchange") == 1
+
+
 def test_grouped_counts_aggregate_before_the_shuffle(spark, sf0001):
     plan = _plan(export.frequent_last_names(spark, sf0001))
     assert "partial_count" in plan

@@ -44,9 +44,9 @@ def test_sliding_matches_brute_force(spark, rows):
         scores.SCORE_EVENT_DDL,
     )
     # Split into two batches to exercise the fold over partials.
-    parts = scores.sliding_partials(ev.where("event_id % 2 = 0"), "enqueued_time", 20).unionByName(
-        scores.sliding_partials(ev.where("event_id % 2 = 1"), "enqueued_time", 20))
-    got = {(r[0], r[1]): (r[2], round(r[3], 9)) for r in scores.combine_sliding_partials(parts, block_seconds=30).collect()}
+    parts = scores.sliding_partials(ev.where("event_id % 2 = 0"), "enqueued_time").unionByName(
+        scores.sliding_partials(ev.where("event_id % 2 = 1"), "enqueued_time"))
+    got = {(r[0], r[1]): (r[2], round(r[3], 9)) for r in scores.combine_sliding_partials(parts, 20, block_seconds=7).collect()}
     assert got == _brute_sliding(rows)
 
 

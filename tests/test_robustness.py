@@ -105,7 +105,7 @@ def test_failed_insert_never_issues_a_key_twice(spark):
 def test_default_masks_follow_the_column_type(spark):
     row = spark.sql("SELECT 'a' AS s, 5 AS n, true AS b, date'2020-01-01' AS d, CAST(NULL AS string) AS e")
     masked = row.select(*[Mask("default").apply(F.col(c), t).alias(c) for c, t in row.dtypes]).first()
-    assert (masked["s"], masked["n"], masked["b"], str(masked["d"]), masked["e"]) == ("XXXX", 0, False, "1900-01-01", None)
+    assert (masked["s"], masked["n"], masked["b"], str(masked["d"]), masked["e"]) == ("xxxx", 0, False, "1900-01-01", None)
 
 
 def test_json_pages_are_read_without_a_schema(spark):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,7 +56,7 @@ def test_window_edges_and_sliding_brute_force(spark):
     assert tumbling[(1, sec(10))] == (1, None)
     assert tumbling[(None, sec(10))] == (1, 1.0)
     got = {(r[0], r[1]): (r[2], r[3]) for r in scores.combine_sliding_partials(
-        scores.sliding_partials(ev, "enqueued_time", 20)).collect()}
+        scores.sliding_partials(ev, "enqueued_time"), 20).collect()}
     want = {}
     for ep in {r[0] for r in rows}:
         times = [t for e, t, _ in rows if e == ep]
@@ -113,7 +114,7 @@ def test_replayed_batch_is_not_counted_twice(spark, sf0001, tmp_path):
 
 def test_sliding_plan_spreads_hot_episode(spark, sf001):
     plan = score_plans.score_sliding_20s(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "_blk" in plan
+    assert re.search(r"hashpartitioning\(EpisodeId#\d+L?, block#", plan)
 
 
 
