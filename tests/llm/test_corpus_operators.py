@@ -151,7 +151,7 @@ def test_repeated_lines_equal_brute_force(spark):
         return pick.choice([line, line[:i] + line[i + 1 :], line[:i] + "c" + line[i:], line[:i] + "b" + line[i + 1 :]])
 
     docs = [(i, "\n".join(changed(changed(pick.choice(base))) for _ in range(4))) for i in range(50)]
-    docs += [(100, None), (101, ""), (None, "abc\nabcabcabcabcabc")]
+    docs += [(60, "a"), (61, "bé\nb"), (62, "xyz\nxy\n\nx"), (63, "Hume\nHome"), (100, None), (101, ""), (None, "abc\nabcabcabcabcabc")]
 
     def close(a: str, b: str) -> bool:
         a, b = sorted((a, b), key=len)
@@ -159,18 +159,27 @@ def test_repeated_lines_equal_brute_force(spark):
             return sum(x != y for x, y in zip(a, b, strict=True)) <= 1
         return len(b) - len(a) == 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
 
-    lines = [(d, i, line.strip()) for d, text in docs for i, line in enumerate((text or "").split("\n")) if len(line.strip()) >= 3]
+    lines = [(d, i, line.strip()) for d, text in docs for i, line in enumerate((text or "").split("\n")) if line.strip()]
     expected = {(d, i) for n, (d, i, line) in enumerate(lines) if any(close(line, other) for _, _, other in lines[:n])}
-    found = line_dedup.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), min_chars=3).collect()
+    found = line_dedup.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {(row["doc_id"], row["line"]) for row in found} == expected and len(found) == len(expected)
 
 
 def test_short_lines_repeat_exactly(spark):
     docs = [(1, "Home\n\nx\nA line of more than twenty characters"), (2, " Home \nHume\n\nx\nA line of more than twenty character")]
-    found = line_dedup.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    found = line_dedup.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), min_chars=20).collect()
     assert {tuple(row) for row in found} == {(2, 0, 0, 1, 0), (2, 3, 0, 1, 2), (2, 4, 1, 1, 3)}
 
 
+def test_very_long_lines_one_character_apart(spark):
+    line = _prose(9, 40_000)
+    assert len(line) > 200_000
+    docs = [(1, line), (2, line[:150_000] + "é" + line[150_000:]), (3, line[:-5] + line[-4:]), (4, "y" + line[1:-1])]
+    found = line_dedup.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {tuple(row) for row in found} == {(2, 0, 1, 1, 0), (3, 0, 1, 1, 0)}
+    assert line_dedup.repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
 def test_longest_url_rule_decides(spark):
     rules = [("allow", "com/"), ("block", "a.com/en/"), ("allow", "www.a.com/en/x"), ("block", "net/")]
     urls = {"http://A.com/en/1?q": ("a.com/en/", "block"), "http://www.a.com/en/xy#t": ("www.a.com/en/x", "allow"),
