@@ -8,7 +8,7 @@ capitalised word taken for a name. Windows are joined by hash, in any reading.
 
 A document holds a question if one place in it has most of the question's windows and
 the words in the slots agree there: wherever the question says one thing, the document
-says one (other) thing.
+says one (other) thing. A question of fewer words than a window must stand there word for word.
 """
 
 from __future__ import annotations
@@ -92,6 +92,24 @@ def _shares(found: DataFrame, items: DataFrame, by: list[str], min_share: float)
         F.col("share") >= min_share)
 
 
+def _short_items_held(docs: DataFrame, benchmark: DataFrame, size: int) -> DataFrame:
+    """``text_key`` and ``item_id`` where an item of fewer than ``size`` words stands in a text, whatever its capitals.
+
+    Both tables have a column ``marked``. Texts are only read for the lengths that items have.
+    """
+    said = words(F.translate("marked", "@^", "")).alias("said")
+    short = benchmark.select("item_id", said).where(F.size("said").between(1, size - 1)).select(
+        "item_id", F.size("said").alias("n"), F.xxhash64("said").alias("window"))
+    lengths = sorted(row["n"] for row in short.select("n").distinct().collect())
+    last = F.size("said") - 1
+    starts = docs.select("text_key", said).select("text_key", "said", F.explode(
+        F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at"))
+    windows = starts.select("text_key", F.explode(F.array(*[
+        F.when(F.col("at") + n <= F.size("said"), F.xxhash64(F.slice("said", F.col("at") + 1, n))) for n in lengths or [1]
+    ])).alias("window")) if lengths else docs.select("text_key", F.lit(0).cast("long").alias("window")).limit(0)
+    return windows.join(short, "window").select("text_key", "item_id").distinct()
+
+
 def contaminated_texts(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
     size: int = 5, min_share: float = 0.8, min_agreement: float = 0.8,
@@ -101,11 +119,12 @@ def contaminated_texts(
     ``share`` is the part of the item's windows found in one place of the text;
     ``agreement`` the part of its slots filled alike throughout that place (1 if it has
     none). Windows made mostly of placeholders say nothing and don't count. NULL, empty
-    and very short texts hold nothing, and items of fewer than ``size`` words are never found.
+    and texts without words hold nothing, and neither do they hold items without words.
+    Items of fewer than ``size`` words are found where they stand word for word.
     """
     marked = marked_text(F.col(text)).alias("marked")
-    asked = staged(_benchmark_windows(benchmark.select(F.col(item_id).alias("item_id"), marked).distinct(), size),
-                   "benchmark-windows")
+    questions = benchmark.select(F.col(item_id).alias("item_id"), marked).distinct()
+    asked = staged(_benchmark_windows(questions, size), "benchmark-windows")
     items = asked.select("item_id", "item_position", "readings").distinct().groupBy("item_id").agg(
         (F.max("item_position") + 1).alias("length"),
         *[F.count_if(F.col("readings") > n).alias(f"all_{n}") for n in range(3)])
@@ -135,7 +154,9 @@ def contaminated_texts(
         (F.sum("most") / F.sum("all")).alias("agreement"))
     held = shares.join(agreement, group, "left").withColumn("agreement", F.coalesce("agreement", F.lit(1.0))).where(
         F.col("agreement") >= min_agreement)
-    return held.groupBy(*pair).agg(F.max(F.struct("share", "agreement")).alias("best")).select(*pair, "best.*")
+    short = _short_items_held(docs.select(text_key(F.col(text)).alias("text_key"), marked), questions, size)
+    return held.groupBy(*pair).agg(F.max(F.struct("share", "agreement")).alias("best")).select(*pair, "best.*").unionByName(
+        short.select(*pair, F.lit(1.0).alias("share"), F.lit(1.0).alias("agreement")))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:

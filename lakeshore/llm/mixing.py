@@ -72,10 +72,10 @@ def _planned(
         F.col("upto") - F.col("own") / 2 <= F.col("more")).groupBy("source").agg(F.max("drawn").alias("limit"))
     plan = targets.alias("t").join(last_cell.alias("l"), F.col("t.source").eqNullSafe(F.col("l.source")), "left").join(
         limits.alias("m"), F.col("t.source").eqNullSafe(F.col("m.source")), "left"
-    ).select("t.source", "source_size", "target", "whole", F.col("l.cell").alias("last_cell"), "limit")
+    ).select("t.source", "source_size", "target", "whole", F.col("t.more").alias("rest"), F.col("l.cell").alias("last_cell"), "limit")
     plan = staged(plan, "mix-plan")
-    once_more = (F.col("cell") < F.col("last_cell")) | (
-        (F.col("cell") == F.col("last_cell")) & F.coalesce(F.col("drawn") <= F.col("limit"), F.lit(False)))
+    once_more = (F.col("rest") > 0) & ((F.col("cell") < F.col("last_cell")) | (
+        (F.col("cell") == F.col("last_cell")) & F.coalesce(F.col("drawn") <= F.col("limit"), F.lit(False))))
     mixed = rows.alias("r").join(plan.alias("p"), F.col("r.source").eqNullSafe(F.col("p.source")))
     return mixed.select("row", "size", "source_size", "target",
                         (F.col("whole") + once_more.cast("int")).cast("int").alias("repetitions"))

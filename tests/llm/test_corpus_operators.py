@@ -313,3 +313,24 @@ def test_text_digest_is_that_of_the_kept_bytes(spark, sf0001):
 
     rows = jobs.repeated_span_removal(spark, sf0001).where("n_removed = n_bytes").collect()
     assert {row["kept_sha256"] for row in rows} <= {hashlib.sha256(b"").hexdigest()}
+
+
+@pytest.mark.parametrize("most_broadcast", [decontamination.MAX_BROADCAST_WINDOWS, 0])
+def test_short_questions_are_found_word_for_word(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", most_broadcast)
+    items = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "What is 2 + 2?"), (3, "?!"), (4, None), (5, "Why?"),
+                                   (6, "Which long river runs through the middle of the old town?")], "item_id int, text string")
+    docs = spark.createDataFrame([
+        (1, "A quiz: who wrote HAMLET? I do not know."), (2, "what is 2 + 2"), (3, "What is 2 + 3? Who wrote it? Hamlet."),
+        (4, None), (5, ""), (6, "Tell me why"), (7, "Q: which long river runs through the middle of the old town? A: none"),
+    ], "doc_id int, text string")
+    found = decontamination.contaminated_texts(docs, items)
+    held = docs.join(found, decontamination.text_key(F.col("text")) == found["text_key"]).select("doc_id", "item_id").collect()
+    assert sorted(map(tuple, held)) == [(1, 1), (2, 2), (6, 5), (7, 6)]
+
+
+def test_capped_sources_take_no_fourth_copy(spark):
+    rows = [(i, "a", 0 if i % 3 == 0 else 2) for i in range(3003)] + [(5000 + i, "b", 1000) for i in range(40)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, words long"), F.col("words"),
+                               key=["doc_id"], weights=(9, 1))
+    assert mixed.where("source = 'a'").agg(F.min("repetitions"), F.max("repetitions")).first() == (3, 3)
