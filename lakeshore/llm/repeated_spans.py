@@ -7,6 +7,8 @@ one. Equal windows are found exactly, without sorting the whole corpus at once:
 1. Every window has an anchor: the smallest hash among its ``ANCHOR_BYTES``-byte
    strings. Equal windows have equal anchors. A run of neighbouring windows with
    one anchor makes a piece of text.
+   Pieces that follow themselves, as in a row of equal characters, are kept as one
+   piece with its number of times.
 2. Anchors that stand in one place only are dropped; so most text goes no further.
 3. The remaining pieces, equal ones counted once with their number, are dealt to
    tasks by anchor. Each task searches batches of about a megabyte with a
@@ -20,11 +22,12 @@ Equal texts are treated once. NULL counts as an empty text; texts shorter than
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshore.llm.bwt import repeated_starts
@@ -61,9 +64,34 @@ def window_anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
     return least.view(np.int64), begins
 
 
+def repeats_previous(data: np.ndarray, anchors: np.ndarray, owner: np.ndarray, start: np.ndarray,
+                     end: np.ndarray, length: int) -> np.ndarray:
+    """Whether each run of windows ``[start, end)`` follows a run of the same text with the same bytes."""
+    windows = end - start
+    same = np.append(False, (anchors[1:] == anchors[:-1]) & (owner[1:] == owner[:-1])
+                     & (windows[1:] == windows[:-1]) & (start[1:] == end[:-1]))
+    maybe = np.flatnonzero(same)
+    for step in np.unique(windows[maybe]):
+        runs = maybe[windows[maybe] == step]
+        low, high = start[runs[0]], end[runs[-1]] + length - 1
+        differ = np.append(0, np.cumsum(data[low:high] != data[low - step : high - step]))
+        same[runs] = differ[end[runs] + length - 1 - low] == differ[start[runs] - low]
+    return same
+
+
+def _without_third_copies(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Two copies of a text tell that all of it is repeated; a batch with more sends no more."""
+    seen, kept = Counter(), []
+    for row, key in enumerate(batch.column(0).to_pylist()):
+        seen[key] += 1
+        if seen[key] <= 2:
+            kept.append(row)
+    return batch if len(kept) == len(batch) else batch.take(pa.array(kept))
+
+
 def _anchor_runs(length: int):
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(_without_third_copies, batches):
             keys, texts = batch.column(0), batch.column(1).cast(pa.large_binary())
             _, bounds, data = texts.buffers()
             bounds = np.frombuffer(bounds, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -78,12 +106,15 @@ def _anchor_runs(length: int):
                 owner = np.searchsorted(bounds, start, "right") - 1
                 end = np.minimum(end, bounds[owner + 1] - length + 1)
                 whole = end > start
-                owner, start = owner[whole], start[whole]
+                anchors, owner, start, end = anchors[whole], owner[whole], start[whole], end[whole]
+                first = np.flatnonzero(~repeats_previous(data, anchors, owner, start, end, length))
+                times = np.diff(np.append(first, len(start)))
+                anchors, owner, start, end = anchors[first], owner[first], start[first], end[first]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(anchors[whole]), keys.take(pa.array(owner)),
+                    pa.array(anchors), keys.take(pa.array(owner)),
                     pa.array((start - bounds[owner]).astype(np.int32)),
-                    pa.array((end[whole] - start).astype(np.int32)),
-                ], ["anchor", "text_key", "start", "windows"])
+                    pa.array((end - start).astype(np.int32)), pa.array(times.astype(np.int32)),
+                ], ["anchor", "text_key", "start", "windows", "times"])
 
     return runs
 
@@ -144,19 +175,21 @@ def without_repeated_spans(docs: DataFrame, text: str = "text", length: int = 20
         raise ValueError(f"length must be at least {2 * ANCHOR_BYTES} bytes")
     whole = F.coalesce(F.col(text), F.lit("")).alias("text")
     keyed = docs.select(text_key(F.col(text)).alias("text_key"), whole)
-    runs = staged(keyed.mapInArrow(_anchor_runs(length), "anchor long, text_key binary, start int, windows int"),
-                  "anchor-runs", batch_rows=500)
-    repeated = runs.groupBy("anchor").count().where("count > 1")
+    runs = keyed.mapInArrow(
+        _anchor_runs(length), "anchor long, text_key binary, start int, windows int, times int")
+    # One shuffle finds the anchors with several places and keeps those places.
+    places = F.sum("times").over(Window.partitionBy("anchor"))
     by_text = (
-        runs.join(repeated, "anchor", "left_semi")
-        .groupBy("anchor", "text_key", "start", "windows").agg(F.count("*").alias("copies"))
-        .groupBy("text_key").agg(F.collect_list(F.struct("anchor", "start", "windows", "copies")).alias("runs"))
+        staged(runs, "anchor-runs", batch_rows=500).withColumn("places", places).where("places > 1")
+        .groupBy("anchor", "text_key", "start", "windows", "times").agg(F.count("*").alias("copies"))
+        .groupBy("text_key").agg(F.collect_list(F.struct("anchor", "start", "windows", "times", "copies")).alias("runs"))
     )
     texts = keyed.groupBy("text_key").agg(F.first("text").alias("text"))
     pieces = texts.join(by_text, "text_key").select(
         "text_key",
         F.explode(F.transform("runs", lambda run: F.struct(
-            run["anchor"].alias("anchor"), run["start"].alias("start"), run["copies"].alias("copies"),
+            run["anchor"].alias("anchor"), run["start"].alias("start"),
+            ((run["times"] - 1) * run["windows"]).alias("further"), (run["copies"] * run["times"]).alias("copies"),
             F.substring(F.col("text").cast("binary"), run["start"] + 1, run["windows"] + length - 1).alias("piece"),
         ))).alias("run"),
     ).select("text_key", "run.*")
@@ -165,11 +198,13 @@ def without_repeated_spans(docs: DataFrame, text: str = "text", length: int = 20
         .repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(_repeats_in_pieces(length), "piece_key binary, starts array<int>, ends array<int>")
     )
-    moved = lambda ends: F.transform(ends, lambda x: x + F.col("start"))
+    # A piece that follows itself is repeated as a whole: one range, up to the end of its last time.
+    starts = F.transform("starts", lambda x: x + F.col("start"))
+    ends = F.transform("ends", lambda x: x + F.col("start") + F.col("further"))
     spans = (
-        pieces.select("text_key", "start", F.unhex(F.md5("piece")).alias("piece_key")).join(found, "piece_key")
+        pieces.select("text_key", "start", "further", F.unhex(F.md5("piece")).alias("piece_key")).join(found, "piece_key")
         .groupBy("text_key")
-        .agg(F.collect_list(F.struct(moved("starts").alias("starts"), moved("ends").alias("ends"))).alias("ranges"))
+        .agg(F.collect_list(F.struct(starts.alias("starts"), ends.alias("ends"))).alias("ranges"))
         .mapInArrow(_joined_spans, "text_key binary, spans array<struct<start:int,end:int>>")
     )
     data = F.col("text").cast("binary")

@@ -64,15 +64,13 @@ def test_repeated_starts_equal_brute_force():
         assert [list(found) for found in repeated_starts(strings, copies, length)] == expected
 
 
-def test_repeated_spans_equal_brute_force(spark, odd_docs):
-    length = 200
-    texts = [row["text"] or "" for row in odd_docs.select("text").collect()]
+def bytes_not_repeated(texts: list[str], length: int) -> dict[str, np.ndarray]:
+    """For each text, whether each of its bytes lies outside all ``length``-byte strings that occur twice."""
     count = Counter()
     for text in texts:
         data = text.encode()
         count.update(data[i : i + length] for i in range(len(data) - length + 1))
-    found = {row["text"]: row for row in repeated_spans.without_repeated_spans(odd_docs, "text", length).collect()}
-    assert set(found) == set(texts)
+    stays = {}
     for text in set(texts):
         data = text.encode()
         gone = np.zeros(len(data) + 1, int)
@@ -80,9 +78,34 @@ def test_repeated_spans_equal_brute_force(spark, odd_docs):
             if count[data[i : i + length]] > 1:
                 gone[i] += 1
                 gone[i + length] -= 1
-        gone = np.cumsum(gone)[:-1] > 0
-        assert bytes(found[text]["kept"]) == bytes(np.frombuffer(data, np.uint8)[~gone])
-        assert sum(s["end"] - s["start"] for s in found[text]["spans"]) == gone.sum()
+        stays[text] = np.cumsum(gone)[:-1] == 0
+    return stays
+
+
+def assert_only_repeats_are_removed(found: list, texts: list[str], length: int) -> None:
+    stays = bytes_not_repeated(texts, length)
+    assert sorted(row["text"] for row in found) == sorted(stays)
+    for row in found:
+        kept = stays[row["text"]]
+        assert bytes(row["kept"]) == np.frombuffer(row["text"].encode(), np.uint8)[kept].tobytes()
+        assert sum(s["end"] - s["start"] for s in row["spans"]) == np.count_nonzero(~kept)
+
+
+def test_repeated_spans_equal_brute_force(spark, odd_docs):
+    texts = [row["text"] or "" for row in odd_docs.select("text").collect()]
+    assert_only_repeats_are_removed(repeated_spans.without_repeated_spans(odd_docs, "text", 200).collect(), texts, 200)
+
+
+def test_rows_of_equal_bytes_are_found_whole(spark):
+    # Texts made up for the test: periods of one, three and 150 bytes, broken ones, and one text of a megabyte.
+    rng = np.random.default_rng(5)
+    part = "".join(rng.choice(list("abcdefgh"), 150))
+    texts = ["a" * 300, "x" + "a" * 350 + "b", "abc" * 100, "abc" * 60 + "d" + "abc" * 60, part * 3 + "z", part * 2, "q" * 201]
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert_only_repeats_are_removed(repeated_spans.without_repeated_spans(docs, "text", 200).collect(), texts, 200)
+    long = spark.createDataFrame([("begin " + "-" * 1_000_000 + " end",)], "text string")
+    row = repeated_spans.without_repeated_spans(long, "text", 200).first()
+    assert bytes(row["kept"]) == b"begin  end" and len(row["spans"]) == 1
 
 
 def test_shards_are_even_and_stable(spark, odd_docs):
