@@ -5,8 +5,8 @@ either a Parquet table of files or a ``binaryFile`` folder stream. For each
 micro-batch:
 
 1. files already loaded are skipped (a progress record of loaded paths);
-2. each file is split into CSV records by a small per-file helper (quoted
-   commas, doubled quotes and newlines, CRLF, a byte-order mark);
+2. files are split into CSV records (quoted commas, doubled quotes and newlines,
+   CRLF, a byte-order mark), long ones by several tasks;
 3. header names bind to the stored schema exactly and by name; values are
    typed with ``try_cast``; values that do not parse and columns the schema
    lacks go to ``_rescued_data``, a JSON object in header order;
@@ -24,9 +24,11 @@ import csv
 import io
 import json
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +60,8 @@ STOCK_COUNT_SCHEMA = StructType([
 
 LANDED_FILE_DDL = "file_id bigint, file_path string, landed_at timestamp, content string"
 
-RECORDS_DDL = "file_path string, landed_at timestamp, record_no int, header array<string>, fields array<string>"
+PARTS_DDL = "file_path string, landed_at timestamp, part int, header array<string>, content string"
+RECORDS_DDL = "file_path string, landed_at timestamp, header array<string>, fields array<string>"
 
 
 @dataclass(frozen=True)
@@ -77,54 +80,93 @@ class IngestPaths:
         return f"{self.checkpoint}/_loaded_files"
 
 
-def read_landed_stream(spark: SparkSession, path: str) -> DataFrame:
+# What one batch reads at most, so that a first run over a full landing zone goes in steps.
+BATCH_BYTES = 100 << 30
+
+
+def read_landed_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Landed files as a stream of (file_path, landed_at, content) rows."""
-    files = spark.readStream.schema(LANDED_FILE_DDL).parquet(storage.stream_source_path(spark, path))
+    files = spark.readStream.schema(LANDED_FILE_DDL).option("maxBytesPerTrigger", batch_bytes).parquet(storage.stream_source_path(spark, path))
     return files.select("file_path", "landed_at", "content")
 
 
-def read_landing_folder_stream(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
+def read_landing_folder_stream(spark: SparkSession, folder: str, glob: str = "*.csv",
+                               batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Files arriving in a folder as the same (file_path, landed_at, content) rows."""
     files = (
         spark.readStream.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True)
-        .load(folder)
+        .option("maxBytesPerTrigger", batch_bytes).load(folder)
     )
     return files.select(F.col("path").alias("file_path"), F.col("modificationTime").alias("landed_at"),
                         F.decode("content", "UTF-8").alias("content"))
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """One row per CSV data record of every file (header lines and empty lines excluded).
+def record_borders(content: bytes, part_bytes: int) -> Iterator[int]:
+    """Offsets that cut CSV text into parts of whole records, about ``part_bytes`` each.
 
-    Each file is parsed whole by one task, as quoted newlines make a CSV file
-    unsplittable; files are spread over tasks by Spark.
+    A line break ends a record where an even number of quotes stands before it. This
+    holds while every quote that opens a field is the field's first character; from
+    the first one that is not, the rest of the text stays in one part.
     """
+    everything, quotes_before = np.frombuffer(content, np.uint8), 0
+    for at in range(0, len(content), part_bytes):
+        block = everything[at : at + part_bytes]
+        quotes = np.flatnonzero(block == ord('"'))
+        opening = quotes[quotes_before % 2 :: 2]
+        inside_field = (at + opening > 0) & ~np.isin(everything[at + opening - 1], list(b',\r\n"'))
+        known = opening[inside_field][0] if inside_field.any() else len(block)
+        breaks = np.flatnonzero(block[:known] == ord("\n"))
+        ends = breaks[(quotes_before + np.searchsorted(quotes, breaks)) % 2 == 0]
+        if at and len(ends):
+            yield at + int(ends[0]) + 1
+        if known < len(block):
+            return
+        quotes_before += len(quotes)
+
+
+def _read_csv(text: str) -> Iterator[list[str]]:
+    csv.field_size_limit(sys.maxsize)  # fields may be as long as their file
+    return filter(None, csv.reader(io.StringIO(text, newline="")))
+
+
+def _file_parts(part_bytes: int):
+    """Parts of each file; ``header`` is NULL up to the part that begins with it."""
+    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, landed, text in zip(batch["file_path"], batch["landed_at"], batch["content"]):
+                content, header, start = text.encode(), None, 0
+                for number, end in enumerate(chain(record_borders(content, part_bytes), [len(content)])):
+                    part = content[start:end].decode()
+                    yield pd.DataFrame({"file_path": [path], "landed_at": [landed], "part": [number],
+                                        "header": [header], "content": [part]})
+                    header, start = header or next(_read_csv(part), None), end
+
+    return parts
+
+
+def _part_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path, landed, header, text in zip(batch["file_path"], batch["landed_at"], batch["header"], batch["content"]):
+            records = _read_csv(text)
+            header = next(records, None) if header is None else list(header)
+            fields = list(records)
+            if fields:
+                yield pd.DataFrame({"file_path": path, "landed_at": landed, "header": [header] * len(fields), "fields": fields})
+
+
+def split_records(files: DataFrame, part_bytes: int = 1 << 25) -> DataFrame:
+    """One row per CSV data record of every file (header lines and empty lines excluded).
 
-    def split(batches):
-        csv.field_size_limit(sys.maxsize)  # fields may be as long as their file
-        for pdf in batches:
-            for path, landed, content in zip(pdf["file_path"], pdf["landed_at"], pdf["content"]):
-                out_path, out_time, out_no, out_header, out_fields = [], [], [], [], []
-                text = content[1:] if content.startswith("\ufeff") else content
-                header = None
-                number = 0
-                for record in csv.reader(io.StringIO(text, newline="")):
-                    if not record:
-                        continue
-                    if header is None:
-                        header = record
-                        continue
-                    number += 1
-                    out_path.append(path)
-                    out_time.append(landed)
-                    out_no.append(number)
-                    out_header.append(header)
-                    out_fields.append(record)
-                if out_path:
-                    yield pd.DataFrame({"file_path": out_path, "landed_at": out_time, "record_no": out_no,
-                                        "header": out_header, "fields": out_fields})
-
-    return files.select("file_path", "landed_at", "content").mapInPandas(split, RECORDS_DDL)
+    Files of up to ``part_bytes`` are parsed where they are read. Longer ones are cut
+    between records, and their parts are dealt to tasks. A file without content has no records.
+    """
+    text, size = F.col("content"), F.octet_length("content")
+    unmarked = F.when(text.startswith("\ufeff"), F.substring(text, F.lit(2), F.length(text))).otherwise(text)
+    files = files.select("file_path", "landed_at", unmarked.alias("content"))
+    short = files.where(size <= part_bytes).withColumn("header", F.lit(None).cast("array<string>"))
+    parts = files.where(size > part_bytes).mapInPandas(_file_parts(part_bytes), PARTS_DDL)
+    return short.unionByName(parts.repartition("file_path", "part").drop("part")).select(
+        "file_path", "landed_at", "header", "content").mapInPandas(_part_records, RECORDS_DDL)
 
 
 NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"

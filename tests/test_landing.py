@@ -6,10 +6,12 @@ import csv
 import datetime as dt
 import io
 import json
+import random
 import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeshore.plans import landing, landing_sql
 from lakeshore.streaming import ingest, stock
@@ -394,3 +396,26 @@ def test_purge_is_one_switch_and_loading_goes_on(spark, tmp_path, monkeypatch):
     load(1, [("4.csv", head + "4,4\n")])
     assert spark.table("purge_check").count() == 4
     spark.sql("DROP TABLE purge_check")
+
+
+def test_long_files_are_cut_between_records(spark):
+    # Files made up for the test: quoted line breaks and commas, doubled and stray quotes, blank lines.
+    pick = random.Random(4)
+    fields = ['plain', '"two\nlines"', '"a ""b"", c"', '""', '', '"\r\n"', 'ü', '"""x"""', '"end"more']
+    texts = ["\ufeffid,a,b\n" + "".join(
+        ",".join([str(i), pick.choice(fields), pick.choice(fields)]) + pick.choice(["\n", "\r\n", "\n\n"]) for i in range(200))
+        for _ in range(6)]
+    texts += [texts[0] + '9,5" wide,"x\ny"\n' + texts[1], "\n" * 300 + texts[2], "id\n", "", None]
+    files = spark.createDataFrame([(str(i), None, text) for i, text in enumerate(texts)],
+                                  "file_path string, landed_at timestamp, content string")
+    expected = Counter()
+    for i, text in enumerate(texts):
+        header, *records = [r for r in csv.reader(io.StringIO((text or "").removeprefix("\ufeff"), newline="")) if r] or [[]]
+        expected.update((str(i), tuple(header), tuple(r)) for r in records)
+    for part_bytes in (64, 1000):
+        found = ingest.split_records(files, part_bytes).collect()
+        assert Counter((r["file_path"], tuple(r["header"]), tuple(r["fields"])) for r in found) == expected
+    long = "id,a\n" + "".join(f"{i},{pick.random()}\n" for i in range(300_000))
+    records = ingest.split_records(spark.createDataFrame([("long", None, long)], files.schema), 1 << 21)
+    by_task = [r["count"] for r in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 300_000 and len(by_task) > 1
