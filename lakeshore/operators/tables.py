@@ -139,8 +139,13 @@ def table_layout(spark: SparkSession, table: str) -> Layout:
     )
 
 
-def _replace_definition(spark: SparkSession, table: str, location: str) -> None:
-    """Gives a partitioned table the files, and so the partitions, at ``location``.
+def _is_external(spark: SparkSession, table: str) -> bool:
+    return spark.catalog.getTable(table).tableType == "EXTERNAL"
+
+
+def _replace_definition(spark: SparkSession, table: str, location: str,
+                        partitions: Sequence[tuple[Row, str]] | None = None) -> None:
+    """Gives a partitioned table the location ``location`` and ``partitions`` (by default, those found there).
 
     The catalog lists each partition with its own path. So a second definition is
     made first and then takes the table's name; if that fails, the old one gets it
@@ -149,12 +154,17 @@ def _replace_definition(spark: SparkSession, table: str, location: str) -> None:
     """
     name = lambda label: f"{table.rstrip('`')}_{label}_{uuid.uuid4().hex[:8]}{'`' if table.endswith('`') else ''}"
     fresh, replaced = name("rewrite"), name("replaced")
-    external = spark.catalog.getTable(table).tableType == "EXTERNAL"
+    external = _is_external(spark, table)
     ddl = spark.sql(f"SHOW CREATE TABLE {table}").first()[0]
     ddl = re.sub(r"^CREATE TABLE .*? \(", lambda _: f"CREATE TABLE {fresh} (", ddl, count=1)
     ddl = re.sub(r"\nLOCATION '[^']*'", "", ddl) + f"\nLOCATION '{location}'"
     spark.sql(ddl)
-    spark.sql(f"ALTER TABLE {fresh} RECOVER PARTITIONS")
+    if partitions is None:
+        spark.sql(f"ALTER TABLE {fresh} RECOVER PARTITIONS")
+    else:
+        clauses = [f"PARTITION ({_partition_spec(row)}) LOCATION '{_quoted_folder(path)}'" for row, path in partitions]
+        for i in range(0, len(clauses), 200):
+            spark.sql(f"ALTER TABLE {fresh} ADD {' '.join(clauses[i : i + 200])}")
     spark.sql(f"ALTER TABLE {table} RENAME TO {replaced}")
     try:
         spark.sql(f"ALTER TABLE {fresh} RENAME TO {table}")
@@ -201,6 +211,11 @@ def replace_rows(spark: SparkSession, table: str, new_rows: DataFrame) -> None:
     _swap_in(spark, table, new_rows, table_layout(spark, table))
 
 
+def _quoted_folder(path: str) -> str:
+    """A folder as file metadata names it, for use between single quotes."""
+    return unquote(path).replace("\\", "\\\\").replace("'", "\\'")
+
+
 def _partition_spec(partition: Row) -> str:
     text = lambda value: "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     return ", ".join(f"`{name}` = {'null' if value is None else text(value)}" for name, value in partition.asDict().items())
@@ -209,10 +224,12 @@ def _partition_spec(partition: Row) -> str:
 def _rewrite_partitions(spark: SparkSession, table: str, layout: Layout, condition: Column, transform) -> None:
     """Rewrites only the partitions holding rows where ``condition`` is true.
 
-    Each touched partition is switched to its new folder (or dropped when it
-    ends up empty) on its own, so the cost follows the touched data; a
-    failure part-way leaves some partitions switched. What passes through the
-    driver is one row per touched partition, which the catalog lists there anyway.
+    An external table gets a new definition that names the new folders of touched
+    partitions and the old ones of all others, and is switched to it in one step.
+    A managed table owns its folders, so its partitions are switched (or dropped
+    when they end up empty) one by one; a failure part-way leaves some switched.
+    What passes through the driver is one row per partition, which the catalog
+    lists there anyway.
     """
     current = spark.table(table)
     # One text for all partition values: a filter on it prunes partitions, NULL ones too.
@@ -227,24 +244,39 @@ def _rewrite_partitions(spark: SparkSession, table: str, layout: Layout, conditi
         *layout.partition_by).save(staged)
     folder = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]+$", 1)
     written = dict(spark.read.schema(current.schema).format(layout.fmt).load(staged).select(key, folder).distinct().collect())
+    if _is_external(spark, table):
+        partitions = [
+            (row, written.get(partition, path)) for partition, row, path in current.select(key, values, folder).distinct().collect()
+            if partition in written or partition not in touched
+        ]
+        _replace_definition(spark, table, staged, partitions)
+        touched = {}
     for partition, row in touched.items():
         if partition in written:
-            path = unquote(written[partition]).replace("\\", "\\\\").replace("'", "\\'")
+            path = _quoted_folder(written[partition])
             spark.sql(f"ALTER TABLE {table} PARTITION ({_partition_spec(row)}) SET LOCATION '{path}'")
         else:
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({_partition_spec(row)})")
     spark.catalog.refreshTable(table)
 
 
+def _by_partition(spark: SparkSession, table: str, layout: Layout, scope: str | None) -> bool:
+    """Whether a change writes only the partitions that it touches."""
+    if scope == "table" or not layout.partition_by or layout.buckets:
+        return False
+    return scope == "partitions" or _is_external(spark, table)
+
+
 def update_where(spark: SparkSession, table: str, assignments: Mapping[str, Column], condition: Column,
-                 scope: str = "table") -> None:
+                 scope: str | None = None) -> None:
     """Sets columns on rows where ``condition`` is true; NULL conditions leave the row alone.
 
-    All assignments see the old row. By default the table is rewritten as a
-    new folder and switched to it in one step, so a failed run changes
-    nothing. ``scope="partitions"`` rewrites only the partitions holding
-    matching rows (when no partition column is assigned), trading that
-    single switch for work proportional to the touched partitions.
+    All assignments see the old row. New files are written first and the table is
+    switched to them in one step, so a failed run changes nothing. Of a partitioned
+    external table only the partitions holding matching rows are written anew, unless
+    a partition column is assigned. ``scope="table"`` writes all of it anew, and
+    ``scope="partitions"`` spares a managed table that too, at the price of one
+    switch for each partition.
     """
     layout = table_layout(spark, table)
     current = spark.table(table)
@@ -257,22 +289,21 @@ def update_where(spark: SparkSession, table: str, assignments: Mapping[str, Colu
             for c in rows.columns
         ])
 
-    if (scope == "partitions" and layout.partition_by and not layout.buckets
-            and not set(assignments) & set(layout.partition_by)):
+    if _by_partition(spark, table, layout, scope) and not set(assignments) & set(layout.partition_by):
         _rewrite_partitions(spark, table, layout, condition, transform)
     else:
         _swap_in(spark, table, transform(current), layout)
 
 
-def delete_where(spark: SparkSession, table: str, condition: Column, scope: str = "table") -> None:
+def delete_where(spark: SparkSession, table: str, condition: Column, scope: str | None = None) -> None:
     """Removes rows where ``condition`` is true; rows where it is NULL stay.
 
-    Partitions left without rows disappear. As for ``update_where``,
-    ``scope="partitions"`` rewrites only the partitions holding matching rows.
+    Partitions left without rows disappear. What is written anew, and ``scope``,
+    are as for ``update_where``.
     """
     layout = table_layout(spark, table)
     keep = ~F.coalesce(condition, F.lit(False))
-    if scope == "partitions" and layout.partition_by and not layout.buckets:
+    if _by_partition(spark, table, layout, scope):
         _rewrite_partitions(spark, table, layout, condition, lambda rows: rows.where(keep))
     else:
         _swap_in(spark, table, spark.table(table).where(keep), layout)

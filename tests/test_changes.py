@@ -195,8 +195,7 @@ def test_partition_scoped_rewrite_touches_only_matching_partitions(spark, sf001,
     before_rows = rows_of(spark.table("scoped_check"))
     before = locations()
     one = items.where("Year IS NOT NULL").select("Year", "Month", "SetNumber").orderBy("SetNumber").first()
-    tables.update_where(spark, "scoped_check", {"Name": F.lit("changed")}, F.col("SetNumber") == one["SetNumber"],
-                        scope="partitions")
+    tables.update_where(spark, "scoped_check", {"Name": F.lit("changed")}, F.col("SetNumber") == one["SetNumber"])
     after = locations()
     key = f"{one['Year']}/{one['Month']}"
     assert after[key] != before[key]
@@ -206,11 +205,14 @@ def test_partition_scoped_rewrite_touches_only_matching_partitions(spark, sf001,
     assert spark.table("scoped_check").where(F.col("Name") == "changed").select("SetNumber").collect()[0][0] == one["SetNumber"]
     # Deleting every row of a partition drops it; other partitions keep their folders.
     cond = (F.col("Year") == one["Year"]) & (F.col("Month") == one["Month"])
-    tables.delete_where(spark, "scoped_check", cond, scope="partitions")
+    tables.delete_where(spark, "scoped_check", cond)
     parts = [r[0] for r in spark.sql("SHOW PARTITIONS scoped_check").collect()]
     assert f"Year={one['Year']}/Month={one['Month']}" not in parts
     assert spark.table("scoped_check").where(cond).count() == 0
     assert all(locations()[k] == v for k, v in before.items() if k != key)
+    # Deleted rows stay away when their partition is filled again.
+    items.where(F.col("SetNumber") == one["SetNumber"]).write.insertInto("scoped_check")
+    assert spark.table("scoped_check").where(cond).count() == 1
     spark.sql("DROP TABLE scoped_check")
 
 
