@@ -119,38 +119,46 @@ def fold_sliding_partials(partials: DataFrame) -> DataFrame:
         F.sum("total").cast("bigint").alias("total"))
 
 
+# Events that one task puts in order for sliding windows, about. More events make more tasks, not larger ones.
+EVENTS_PER_TASK = 500_000
+
+
 def combine_sliding_partials(partials: DataFrame, length_seconds: int, min_count: int = 3, min_average: float = 3.0,
-                             block_seconds: int = 600) -> DataFrame:
+                             block_seconds: int = 600, events_per_task: int = EVENTS_PER_TASK) -> DataFrame:
     """Windows at every instant an event enters or leaves (``length_seconds`` later), kept
     when ScoreCount > ``min_count`` and AverageScore > ``min_average``.
 
     An episode's time is cut into blocks that are computed alone: events that enter in
     one block and leave in the next count in both. So one shuffle by episode and block
     is enough, and an episode with a large share of all events is spread over many tasks.
+    The partials are counted first (stored ones from their file footers), as the number
+    of tasks follows them.
     """
     length, size = length_seconds * 1_000_000, block_seconds * 1_000_000
     block = lambda time: F.floor(F.unix_micros(time) / size)
     leaves = F.timestamp_micros(F.unix_micros("instant") + length)
-    change = lambda time, at, sign: F.struct(time.alias("instant"), at.alias("block"), F.lit(sign).alias("sign"))
-    entered = change(F.col("instant"), block(F.col("instant")), 1)
-    later = F.sequence(block(F.col("instant")) + 1, block(leaves))
-    changes = partials.select("EpisodeId", "n", "scored", "total", F.inline(F.concat(
-        F.array(entered, change(leaves, block(leaves), -1)),
-        F.when(block(leaves) > block(F.col("instant")), F.transform(later, lambda at: change(F.col("instant"), at, 1)))
-        .otherwise(F.array().cast("array<struct<instant:timestamp,block:bigint,sign:int>>")),
-    )))
-    signed = [F.sum(F.col(name) * F.col("sign")).alias(name) for name in ("n", "scored", "total")]
-    # Dealt by episode and block first, the sums per instant need no shuffle of their own.
-    points = changes.repartition("EpisodeId", "block").groupBy("EpisodeId", "block", "instant").agg(*signed)
-    upto = Window.partitionBy("EpisodeId", "block").orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
-    windows = points.select(
+    tasks = max(partials.sparkSession.sparkContext.defaultParallelism, partials.count() // events_per_task)
+    # Events are dealt whole and become an entry and an exit only then, which halves the rows shuffled.
+    dealt = partials.withColumn("block", F.explode(F.sequence(block(F.col("instant")), block(leaves)))).repartition(
+        tasks, "EpisodeId", "block")
+    change = lambda time, sign: F.struct(
+        time.alias("instant"), *[(F.col(name) * sign).alias(name) for name in ("n", "scored", "total")])
+    entry = change(F.col("instant"), 1)
+    changes = dealt.select("EpisodeId", "block", F.inline(
+        F.when(block(leaves) == F.col("block"), F.array(entry, change(leaves, -1))).otherwise(F.array(entry))))
+    in_order = Window.partitionBy("EpisodeId", "block").orderBy("instant")
+    upto = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)  # with all changes of the same instant
+    windows = changes.select(
         "EpisodeId",
         F.col("instant").alias("WindowEndTime"),
         F.sum("n").over(upto).cast("bigint").alias("ScoreCount"),
         F.try_divide(F.sum("total").over(upto).cast("double"), F.sum("scored").over(upto)).alias("AverageScore"),
         (block(F.col("instant")) == F.col("block")).alias("own"),
+        F.lead("instant").over(in_order).eqNullSafe(F.col("instant")).alias("repeated"),
     )
-    return windows.where(F.col("own") & (F.col("ScoreCount") > min_count) & (F.col("AverageScore") > min_average)).drop("own")
+    return windows.where(
+        F.col("own") & ~F.col("repeated") & (F.col("ScoreCount") > min_count) & (F.col("AverageScore") > min_average)
+    ).drop("own", "repeated")
 
 
 DEDUP_PARTIAL_DDL = (

@@ -69,6 +69,25 @@ def test_window_edges_and_sliding_brute_force(spark):
     assert got == want
 
 
+def test_sliding_tasks_follow_the_number_of_events(spark):
+    """More events make more tasks, not larger ones, and neither tasks nor blocks change the windows."""
+    random.seed(4)
+    base = dt.datetime(2026, 3, 2)
+    # Made-up events: half of them in one episode, many at equal times.
+    events = _events(spark, [
+        (random.choice([1, 1, 2, None]), base + dt.timedelta(seconds=random.randint(0, 4000) / 2), random.choice([None, 2, 4, 5]))
+        for _ in range(6000)])
+    partials = scores.sliding_partials(events, "enqueued_time").localCheckpoint()
+    want = sorted(scores.combine_sliding_partials(partials, 20).collect(), key=str)
+    assert len(want) > 1000
+    assert len({row[:2] for row in want}) == len(want)
+    spread = scores.combine_sliding_partials(partials, 20, block_seconds=7, events_per_task=100)
+    assert spread.rdd.getNumPartitions() == 60
+    assert sorted(spread.collect(), key=str) == want
+    largest = spread.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest < len(want) / 10
+
+
 def _split_source(spark, data_dir, folder, parts=4):
     events = spark.read.parquet(f"{data_dir}/score_events.parquet")
     # Arrival blocks: files of increasing enqueued time, so later files hold late rows too.
