@@ -118,6 +118,16 @@ def test_fan_out_restart_equals_one_run(spark, sf0001, tmp_path):
     assert_same_rows(scores.read_passthrough(spark, outputs[0]), con, scores_sql.PASSTHROUGH_SQL)
 
 
+def test_fan_out_spreads_sliding_windows_whatever_the_shuffle_setting(spark, sf0001):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        rows = score_plans.score_stream_fan_out(spark, sf0001).where("output_name = 'SlidingOutput'")
+        assert rows.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def test_replayed_batch_is_not_counted_twice(spark, sf0001, tmp_path):
     out = scores.tumbling_output(str(tmp_path / "t"))
     batch = spark.read.parquet(f"{sf0001}/score_events.parquet")
