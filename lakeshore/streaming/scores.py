@@ -119,10 +119,23 @@ def fold_sliding_partials(partials: DataFrame) -> DataFrame:
         F.sum("total").cast("bigint").alias("total"))
 
 
-# Events that one task puts in order for sliding windows, about. More events make more tasks, not larger ones.
+# Events that one task puts in order for sliding windows, about; up to four times as many in very long histories.
 EVENTS_PER_TASK = 500_000
 
 
+def sliding_tasks(spark: SparkSession, events: int, events_per_task: int = EVENTS_PER_TASK) -> int:
+    """How many tasks put ``events`` events in order.
+
+    Spark writes a shuffle to at most ``spark.shuffle.sort.bypassMergeThreshold`` tasks
+    straight to disk. For more, each writing task holds its share of the input in memory,
+    which is far more than one window task needs. So the number of tasks stops there
+    until they would get four times ``events_per_task``.
+    """
+    direct = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    wanted = max(min(events // events_per_task, direct), events // (4 * events_per_task))
+    return max(spark.sparkContext.defaultParallelism, wanted)
+
+
 def combine_sliding_partials(partials: DataFrame, length_seconds: int, min_count: int = 3, min_average: float = 3.0,
                              block_seconds: int = 600, events_per_task: int = EVENTS_PER_TASK) -> DataFrame:
     """Windows at every instant an event enters or leaves (``length_seconds`` later), kept
@@ -137,7 +150,7 @@ def combine_sliding_partials(partials: DataFrame, length_seconds: int, min_count
     length, size = length_seconds * 1_000_000, block_seconds * 1_000_000
     block = lambda time: F.floor(F.unix_micros(time) / size)
     leaves = F.timestamp_micros(F.unix_micros("instant") + length)
-    tasks = max(partials.sparkSession.sparkContext.defaultParallelism, partials.count() // events_per_task)
+    tasks = sliding_tasks(partials.sparkSession, partials.count(), events_per_task)
     # Events are dealt whole and become an entry and an exit only then, which halves the rows shuffled.
     dealt = partials.withColumn("block", F.explode(F.sequence(block(F.col("instant")), block(leaves)))).repartition(
         tasks, "EpisodeId", "block")

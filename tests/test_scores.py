@@ -88,6 +88,18 @@ def test_sliding_tasks_follow_the_number_of_events(spark):
     assert largest < len(want) / 10
 
 
+def test_many_sliding_events_are_shuffled_without_holding_them_in_memory(spark):
+    """Up to 200 tasks Spark writes shuffled rows straight to disk; a history that is a little longer stays there."""
+    base = dt.datetime(2026, 3, 2)
+    # Made-up events, one a second.
+    events = _events(spark, [(i % 3, base + dt.timedelta(seconds=i), 4) for i in range(3000)])
+    partials = scores.sliding_partials(events, "enqueued_time").localCheckpoint()
+    windows = scores.combine_sliding_partials(partials, 20, events_per_task=10)
+    assert windows.rdd.getNumPartitions() == 200
+    assert sorted(windows.collect()) == sorted(scores.combine_sliding_partials(partials, 20).collect())
+    assert scores.sliding_tasks(spark, 1_000_000, 1000) == 250
+
+
 def _split_source(spark, data_dir, folder, parts=4):
     events = spark.read.parquet(f"{data_dir}/score_events.parquet")
     # Arrival blocks: files of increasing enqueued time, so later files hold late rows too.
